@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.schemas import CORRUPT_COLUMN
+from eventlake.operators.sink import partition_value
 from eventlake.sources.landing import decoded_path
 from eventlake.sources.loaded import PARTITION_SCHEMA, _is_missing_path, _pattern, leaf_files
 
@@ -42,8 +43,7 @@ def event_view(df: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
     cols = []
     for name, ddl in spec:
         if name == "event_type":
-            et = field_or_null(df, "event_type", "string")
-            cols.append(F.when(et != "", et).alias("event_type"))
+            cols.append(partition_value(field_or_null(df, "event_type", "string")).alias("event_type"))
         elif name == "corrupt":
             cols.append(field_or_null(df, CORRUPT_COLUMN, "string").alias("corrupt"))
         else:
@@ -82,10 +82,10 @@ def corrupt_counts(df: DataFrame) -> DataFrame:
 def default_partition_counts(df: DataFrame) -> DataFrame:
     """Per day: rows whose type reads back null (the default folder), and how many are malformed."""
     bad = is_corrupt(df)
-    return (
-        df.filter(F.col("event_type").isNull())
-        .groupBy("date")
-        .agg(F.count("*").alias("n_default"), F.count_if(bad).alias("n_corrupt"))
+    default = F.col("event_type").isNull()
+    return df.groupBy("date").agg(
+        F.count_if(default).alias("n_default"),
+        F.count_if(default & bad).alias("n_corrupt"),
     )
 
 
@@ -109,14 +109,17 @@ def distinct_per_group(df: DataFrame, keys: Sequence[str], item: Column, name: s
 
 
 def daily_type_users(df: DataFrame) -> DataFrame:
-    """Per ``(date, event_type)``: rows and distinct users, user ids compared as text."""
+    """Per ``(date, event_type)``: rows and distinct users, user ids compared as text.
+
+    Rows are first counted per (date, type, user) map-side, so a hot user collapses
+    to one row per task; the second aggregation sums rows and counts users.
+    """
     users = field_or_null(df, "user_id", "string")
-    rows = group_counts(df, ["date", "event_type"])
-    distinct = distinct_per_group(df.select("date", "event_type", users), ["date", "event_type"],
-                                  F.col("user_id"), "n_users")
-    return (
-        rows.join(distinct, ["date", "event_type"], "left")
-        .select("date", "event_type", "n_rows", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"))
+    per_user = df.select("date", "event_type", users).groupBy("date", "event_type", "user_id").agg(
+        F.count("*").alias("n"))
+    return per_user.groupBy("date", "event_type").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.count("user_id").alias("n_users"),
     )
 
 

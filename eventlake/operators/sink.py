@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.dates import day_folder
@@ -23,6 +23,12 @@ from eventlake.functions.dates import day_folder
 PARTITION_COLUMNS = ("date", "event_type")
 
 
+def partition_value(col: Column) -> Column:
+    """A value as its partition folder gives it back: text, with ``''`` read as null."""
+    text = col.cast("string")
+    return F.when(text != "", text)
+
+
 def _prepare(df: DataFrame) -> DataFrame:
     if "event_type" not in df.columns:
         df = df.withColumn("event_type", F.lit(None).cast("string"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.schemas import CORRUPT_COLUMN, conform, reconcile, type_name
+from eventlake.operators.sink import partition_value
 from eventlake.plans.loads import check_days
 from eventlake.sources.landing import read_events
 from eventlake.sources.loaded import data_schema, leaf_counts, read_loaded
@@ -27,8 +28,7 @@ from eventlake.sources.loaded import data_schema, leaf_counts, read_loaded
 
 def stored_event_type(df: DataFrame) -> DataFrame:
     """``event_type`` as the partition folder keeps it: text, with ``''`` becoming null."""
-    et = F.col("event_type").cast("string")
-    return df.withColumn("event_type", F.when(et != "", et))
+    return df.withColumn("event_type", partition_value(F.col("event_type")))
 
 
 def _calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:

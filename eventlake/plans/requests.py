@@ -18,6 +18,32 @@ from eventlake.plans.loads import check_days, load_days, pending_days, reload_da
 from eventlake.sources.landing import read_events
 
 
+# Reference SQL (DuckDB, over the load_requests table) for request_validation and
+# date_window: a strict Y-M-D end date naming a real day, lookback null as 0.
+REQUEST_VALIDATION_SQL = r"""
+WITH p AS (
+  SELECT request_id, coalesce(lookback_days, 0) AS lookback,
+         CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS end_day
+  FROM load_requests)
+SELECT request_id, end_day IS NOT NULL AS valid,
+       CASE WHEN end_day IS NOT NULL THEN CAST(end_day - lookback AS DATE) END AS start_day,
+       end_day,
+       CASE WHEN end_day IS NOT NULL THEN CAST(greatest(lookback + 1, 0) AS INTEGER) END AS n_days
+FROM p
+"""
+
+DATE_WINDOW_SQL = r"""
+WITH p AS (
+  SELECT request_id, coalesce(lookback_days, 0) AS lookback,
+         CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS end_day
+  FROM load_requests)
+SELECT request_id, CAST(unnest(generate_series(end_day - lookback, end_day, INTERVAL 1 DAY)) AS DATE) AS day
+FROM p WHERE end_day IS NOT NULL AND lookback >= 0
+"""
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a table folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

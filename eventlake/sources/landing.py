@@ -89,31 +89,47 @@ def list_files(spark: SparkSession, root: str, days: Sequence[date] | None = Non
     )
 
 
+def folder_file_sizes(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, list[int] | None]:
+    """Sizes of the data files in each day folder, or None when the folder is absent.
+
+    Uses the cluster's Hadoop file system (the one Spark reads with), so zero-byte
+    files count; Spark's file sources skip them.  Only file metadata is read, on
+    the driver, for the requested day folders.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out: dict[date, list[int] | None] = {}
+    for d in sorted(set(days)):
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{day_folder(d)}")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out[d] = None
+            continue
+        sizes = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if st.isFile() and not name.startswith(("_", ".")):
+                sizes.append(int(st.getLen()))
+        out[d] = sizes
+    return out
+
+
 def day_status(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
     """Per requested day: ``n_files``, ``n_nonempty`` and ``status``.
 
     ``status`` is ``'ok'`` when some file of the day has bytes (and so a line),
-    ``'empty'`` when the folder holds only zero-byte files and ``'absent'`` when no
-    file of the day exists.  The calendar is the small list of requested days.
+    ``'empty'`` when the folder holds only zero-byte files (or none) and ``'absent'``
+    when the day has no folder.  One row per requested day, built on the driver from
+    folder listings (see :func:`folder_file_sizes`).
     """
-    calendar = spark.createDataFrame([(d,) for d in sorted(set(days))], "date date")
-    files = (
-        list_files(spark, root, days)
-        .groupBy("date")
-        .agg(F.count("*").alias("n_files"), F.count_if(F.col("length") > 0).alias("n_nonempty"))
-    )
-    return (
-        calendar.join(files, "date", "left")
-        .select(
-            "date",
-            F.coalesce("n_files", F.lit(0)).alias("n_files"),
-            F.coalesce("n_nonempty", F.lit(0)).alias("n_nonempty"),
-        )
-        .withColumn(
-            "status",
-            F.when(F.col("n_nonempty") > 0, "ok").when(F.col("n_files") > 0, "empty").otherwise("absent"),
-        )
-    )
+    rows = []
+    for d, sizes in folder_file_sizes(spark, root, days).items():
+        if sizes is None:
+            rows.append((d, 0, 0, "absent"))
+        else:
+            nonempty = sum(1 for n in sizes if n > 0)
+            rows.append((d, len(sizes), nonempty, "ok" if nonempty else "empty"))
+    return spark.createDataFrame(rows, "date date, n_files bigint, n_nonempty bigint, status string")
 
 
 def missing_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
@@ -189,7 +205,7 @@ def read_lines(spark: SparkSession, root: str, days: Sequence[date] | None = Non
             return spark.createDataFrame([], "date date, file_path string, line_no bigint, line string")
         raise
     text = F.decode(F.col("content"), "UTF-8")
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     return (
         raw.filter(F.col("length") > 0)
         .select(
