@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from eventlake.functions.dates import require_day, window_days
 from eventlake.functions.schemas import CORRUPT_COLUMN
 from eventlake.operators.sink import replace_day, write_events
-from eventlake.sources.landing import day_status, read_events
+from eventlake.sources.landing import day_statuses, read_events
 from eventlake.sources.loaded import leaf_counts, loaded_days
 
 
@@ -55,8 +55,7 @@ def check_days(spark: SparkSession, source: str, days: Sequence[date]) -> tuple[
     """Split ``days`` into loadable ones and ``(day, reason)`` for the others."""
     if not days:
         return [], []
-    rows = day_status(spark, source, days).select("date", "status").collect()
-    status = {r["date"]: r["status"] for r in rows}
+    status = {d: v[2] for d, v in day_statuses(spark, source, days).items()}
     ok = [d for d in sorted(set(days)) if status.get(d) == "ok"]
     bad = [(d, status.get(d, "absent")) for d in sorted(set(days)) if status.get(d) != "ok"]
     return ok, bad

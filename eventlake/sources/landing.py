@@ -93,42 +93,56 @@ def folder_file_sizes(spark: SparkSession, root: str, days: Sequence[date]) -> d
     """Sizes of the data files in each day folder, or None when the folder is absent.
 
     Uses the cluster's Hadoop file system (the one Spark reads with), so zero-byte
-    files count; Spark's file sources skip them.  Only file metadata is read, on
-    the driver, for the requested day folders.
+    files count; Spark's file sources skip them.  Two glob calls on the driver cover
+    the whole day list: one for the day folders, one for their files.  Only file
+    metadata is read.
     """
+    days = sorted(set(days))
+    out: dict[date, list[int] | None] = {d: None for d in days}
+    if not days:
+        return out
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out: dict[date, list[int] | None] = {}
-    for d in sorted(set(days)):
-        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{day_folder(d)}")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            out[d] = None
+    pattern = days_glob(root, days)
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(conf)
+    by_name = {day_folder(d): d for d in days}
+    for st in fs.globStatus(path) or []:
+        d = by_name.get(st.getPath().getName())
+        if d is not None and st.isDirectory():
+            out[d] = []
+    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern + "/*")) or []:
+        p = st.getPath()
+        d = by_name.get(p.getParent().getName())
+        if d is None or not st.isFile() or p.getName().startswith(("_", ".")):
             continue
-        sizes = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if st.isFile() and not name.startswith(("_", ".")):
-                sizes.append(int(st.getLen()))
-        out[d] = sizes
+        out.setdefault(d, [])
+        if out[d] is None:
+            out[d] = []
+        out[d].append(int(st.getLen()))
     return out
 
 
-def day_status(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
-    """Per requested day: ``n_files``, ``n_nonempty`` and ``status``.
+def day_statuses(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, tuple[int, int, str]]:
+    """Per requested day: ``(n_files, n_nonempty, status)``.
 
     ``status`` is ``'ok'`` when some file of the day has bytes (and so a line),
     ``'empty'`` when the folder holds only zero-byte files (or none) and ``'absent'``
-    when the day has no folder.  One row per requested day, built on the driver from
-    folder listings (see :func:`folder_file_sizes`).
+    when the day has no folder.  Built on the driver from folder listings.
     """
-    rows = []
+    out = {}
     for d, sizes in folder_file_sizes(spark, root, days).items():
         if sizes is None:
-            rows.append((d, 0, 0, "absent"))
+            out[d] = (0, 0, "absent")
         else:
             nonempty = sum(1 for n in sizes if n > 0)
-            rows.append((d, len(sizes), nonempty, "ok" if nonempty else "empty"))
+            out[d] = (len(sizes), nonempty, "ok" if nonempty else "empty")
+    return out
+
+
+def day_status(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
+    """:func:`day_statuses` as a DataFrame: ``date, n_files, n_nonempty, status``."""
+    rows = [(d, *v) for d, v in sorted(day_statuses(spark, root, days).items())]
     return spark.createDataFrame(rows, "date date, n_files bigint, n_nonempty bigint, status string")
 
 
