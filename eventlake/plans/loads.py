@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from eventlake.functions.dates import require_day, window_days
 from eventlake.functions.schemas import CORRUPT_COLUMN
-from eventlake.operators.sink import replace_day, write_events
+from eventlake.operators.sink import replace_day, should_rebalance, write_events
 from eventlake.sources.landing import day_statuses, read_events
 from eventlake.sources.loaded import leaf_counts, loaded_days
 
@@ -53,32 +53,44 @@ class LoadReport:
 
 def check_days(spark: SparkSession, source: str, days: Sequence[date]) -> tuple[list[date], list[tuple[date, str]]]:
     """Split ``days`` into loadable ones and ``(day, reason)`` for the others."""
+    ok, bad, _ = _check(spark, source, days)
+    return ok, bad
+
+
+def _check(spark: SparkSession, source: str, days: Sequence[date]):
     if not days:
-        return [], []
-    status = {d: v[2] for d, v in day_statuses(spark, source, days).items()}
+        return [], [], 0
+    st = day_statuses(spark, source, days)
+    status = {d: v[2] for d, v in st.items()}
     ok = [d for d in sorted(set(days)) if status.get(d) == "ok"]
     bad = [(d, status.get(d, "absent")) for d in sorted(set(days)) if status.get(d) != "ok"]
-    return ok, bad
+    return ok, bad, sum(st[d][3] for d in ok)
 
 
 def load_days(spark: SparkSession, source: str, target: str, days: Sequence[date],
               schema: T.StructType | None = None, on_missing: str = "error",
-              rebalance: bool = True) -> LoadReport:
-    """Append the given days in one scan and one write (see module docs)."""
+              rebalance: bool | None = None) -> LoadReport:
+    """Append the given days in one scan and one write (see module docs).
+
+    ``rebalance=None`` decides from the size of the day folders (see
+    :func:`eventlake.operators.sink.should_rebalance`).
+    """
     if on_missing not in ("error", "skip"):
         raise ValueError("on_missing must be 'error' or 'skip'")
-    ok, bad = check_days(spark, source, days)
+    ok, bad, size = _check(spark, source, days)
     if bad and on_missing == "error":
         raise MissingDaysError(bad)
     report = LoadReport(target=target, loaded=ok, skipped=bad)
     if ok:
+        if rebalance is None:
+            rebalance = should_rebalance(spark, size)
         write_events(read_events(spark, source, ok, schema), target, mode="append", rebalance=rebalance)
     return report
 
 
 def load_window(spark: SparkSession, source: str, target: str, end_date: str | date,
                 lookback_days: int | None, schema: T.StructType | None = None,
-                on_missing: str = "error", rebalance: bool = True) -> LoadReport:
+                on_missing: str = "error", rebalance: bool | None = None) -> LoadReport:
     """Backfill the window ending ``end_date`` and reaching ``lookback_days`` back, both ends in."""
     return load_days(spark, source, target, window_days(end_date, lookback_days), schema, on_missing, rebalance)
 
@@ -100,7 +112,7 @@ def load_days_sequentially(spark: SparkSession, source: str, target: str, days:
     if bad and on_missing == "error":
         raise MissingDaysError(bad)
     for d in ok:
-        write_events(read_events(spark, source, [d]), target, mode="append")
+        load_days(spark, source, target, [d])
     return LoadReport(target=target, loaded=ok, skipped=bad)
 
 
@@ -112,11 +124,12 @@ def reload_days(spark: SparkSession, source: str, target: str, days: Sequence[da
     the target is then overwritten as a whole, every ``event_type`` folder included,
     so a repeated run leaves the same table.  Days without lines are left alone.
     """
-    ok, bad = check_days(spark, source, days)
+    ok, bad, size = _check(spark, source, days)
     if ok:
         events = read_events(spark, source, ok, schema)
+        rebalance = should_rebalance(spark, size // len(ok))
         for d in ok:
-            replace_day(events, target, d)
+            replace_day(events, target, d, rebalance=rebalance)
     return LoadReport(target=target, loaded=ok, skipped=bad)
 
 
@@ -133,7 +146,7 @@ def load_pending(spark: SparkSession, source: str, target: str, end_date: str |
     days = window_days(end_date, lookback_days)
     todo = pending_days(spark, source, target, days)
     if todo:
-        write_events(read_events(spark, source, todo, schema), target, mode="append")
+        load_days(spark, source, target, todo, schema)
     return LoadReport(target=target, loaded=todo, skipped=[])
 
 

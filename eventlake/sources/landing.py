@@ -123,8 +123,8 @@ def folder_file_sizes(spark: SparkSession, root: str, days: Sequence[date]) -> d
     return out
 
 
-def day_statuses(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, tuple[int, int, str]]:
-    """Per requested day: ``(n_files, n_nonempty, status)``.
+def day_statuses(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, tuple[int, int, str, int]]:
+    """Per requested day: ``(n_files, n_nonempty, status, n_bytes)``.
 
     ``status`` is ``'ok'`` when some file of the day has bytes (and so a line),
     ``'empty'`` when the folder holds only zero-byte files (or none) and ``'absent'``
@@ -133,17 +133,17 @@ def day_statuses(spark: SparkSession, root: str, days: Sequence[date]) -> dict[d
     out = {}
     for d, sizes in folder_file_sizes(spark, root, days).items():
         if sizes is None:
-            out[d] = (0, 0, "absent")
+            out[d] = (0, 0, "absent", 0)
         else:
             nonempty = sum(1 for n in sizes if n > 0)
-            out[d] = (len(sizes), nonempty, "ok" if nonempty else "empty")
+            out[d] = (len(sizes), nonempty, "ok" if nonempty else "empty", sum(sizes))
     return out
 
 
 def day_status(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
-    """:func:`day_statuses` as a DataFrame: ``date, n_files, n_nonempty, status``."""
+    """:func:`day_statuses` as a DataFrame: ``date, n_files, n_nonempty, status, n_bytes``."""
     rows = [(d, *v) for d, v in sorted(day_statuses(spark, root, days).items())]
-    return spark.createDataFrame(rows, "date date, n_files bigint, n_nonempty bigint, status string")
+    return spark.createDataFrame(rows, "date date, n_files bigint, n_nonempty bigint, status string, n_bytes bigint")
 
 
 def missing_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
