@@ -245,3 +245,37 @@ def leaf_rows(spark: SparkSession, target: str, days=None) -> DataFrame:
 def leaves_per_day(spark: SparkSession, target: str, days=None) -> DataFrame:
     """Distinct ``event_type`` folders per day, from a listing."""
     return leaf_files(spark, target, days).groupBy("date").agg(F.countDistinct("leaf").alias("n_leaves"))
+
+
+def declared_misfits(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Per day and declared field: rows of a declared-schema load whose value did not fit.
+
+    Only rows with malformed text are examined (they are few).  A row counts for a
+    field when its value is null and the text holds a value for that field that
+    does not parse as the declared type; the text is parsed once per declared
+    top-level field with a one-field schema, element by element for an array of
+    objects (whose other, well-formed elements share the text but are not counted).
+    Lines that are not JSON at all count under a null ``field_name``.
+    Columns: ``date, field_name, n_rows``.
+    """
+    from eventlake.sources.landing import line_kind
+
+    text = F.col(CORRUPT_COLUMN)
+    kind = line_kind(text)
+    opts = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    elements = F.from_json(text, "array<string>")
+
+    def misfit_of(one: str):
+        return lambda js: F.from_json(js, one, opts).getField(CORRUPT_COLUMN).isNotNull()
+
+    checks = []
+    for f in schema.fields:
+        misfit = misfit_of(f"`{f.name}` {f.dataType.simpleString()}, `{CORRUPT_COLUMN}` string")
+        bad = F.when(kind == "object", misfit(text)).when(kind == "array", F.exists(elements, misfit))
+        value = F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)
+        checks.append(F.when(bad & value.isNull(), F.lit(f.name)))
+    rows = df.filter(text.isNotNull()).select("date", kind.alias("kind"), F.array(*checks).alias("fields"))
+    misfits = rows.filter(F.col("kind") != "malformed").select(
+        "date", F.explode(F.filter("fields", lambda x: x.isNotNull())).alias("field_name"))
+    broken = rows.filter(F.col("kind") == "malformed").select("date", F.lit(None).cast("string").alias("field_name"))
+    return misfits.unionByName(broken).groupBy("date", "field_name").agg(F.count("*").alias("n_rows"))

@@ -10,6 +10,9 @@ Tables are read from a folder holding ``<name>.parquet`` files.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.functions.dates import expand_requests, parse_day, validate_requests, window_days
@@ -60,9 +63,19 @@ def date_window(spark: SparkSession, tables: str) -> DataFrame:
     return expand_requests(read_table(spark, tables, "load_requests")).select("request_id", "day")
 
 
+@dataclass
+class RunOutcome:
+    """What one request did: ``invalid``, ``empty_window``, ``refused``, ``appended``,
+    ``replaced`` or ``caught_up``; the days it wrote; the days that stopped it."""
+
+    outcome: str
+    days_written: list[date] = field(default_factory=list)
+    missing: list[tuple[date, str]] = field(default_factory=list)
+
+
 def run_request(spark: SparkSession, source: str, target: str, action: str, end_date: str | None,
-                lookback_days: int | None) -> str:
-    """Run one request against ``target``; returns what happened, for the run log.
+                lookback_days: int | None) -> RunOutcome:
+    """Run one request against ``target`` and say what happened.
 
     ``load_day`` and ``load_window`` append every covered day but write nothing when
     a covered day has no lines; ``reload_days`` replaces each covered day that has
@@ -71,39 +84,47 @@ def run_request(spark: SparkSession, source: str, target: str, action: str, end_
     """
     end = parse_day(end_date)
     if end is None:
-        return "invalid"
+        return RunOutcome("invalid")
     lookback = 0 if action == "load_day" or lookback_days is None else int(lookback_days)
     days = window_days(end, lookback)
     if not days:
-        return "empty window"
+        return RunOutcome("empty_window")
     if action in ("load_day", "load_window"):
         ok, bad = check_days(spark, source, days)
         if bad:
-            return "refused: " + ", ".join(d.isoformat() for d, _ in bad)
+            return RunOutcome("refused", missing=bad)
         load_days(spark, source, target, ok)
-        return f"appended {len(ok)}"
+        return RunOutcome("appended", ok)
     if action == "reload_days":
         rep = reload_days(spark, source, target, days)
-        return f"replaced {len(rep.loaded)}"
+        return RunOutcome("replaced", rep.loaded, rep.skipped)
     if action == "load_pending":
         todo = pending_days(spark, source, target, days)
         if todo:
-            write_events(read_events(spark, source, todo), target)
-        return f"caught up {len(todo)}"
+            load_days(spark, source, target, todo)
+        return RunOutcome("caught_up", todo)
     raise ValueError(f"unknown action {action!r}")
 
 
-def replay_requests(spark: SparkSession, requests: DataFrame, source: str, target: str) -> list[tuple]:
+REPLAY_LOG_DDL = ("request_id bigint, requested_at timestamp_ntz, action string, attempt int, outcome string, "
+                  "days_written int, first_day date, last_day date, missing_days string")
+
+
+def replay_requests(spark: SparkSession, requests: DataFrame, source: str, target: str) -> DataFrame:
     """Run every request in ``requested_at`` order (retries are runs too) against ``target``.
 
     The request table is a run log of a few rows, read to the driver to schedule
-    the jobs; each job then runs on the cluster.  Returns the log of outcomes.
+    the jobs; each job then runs on the cluster.  Returns one row per request with
+    its outcome (see :data:`REPLAY_LOG_DDL`).
     """
     log = []
     for r in requests.orderBy("requested_at", "request_id").collect():
-        outcome = run_request(spark, source, target, r["action"], r["end_date"], r["lookback_days"])
-        log.append((r["request_id"], r["action"], outcome))
-    return log
+        res = run_request(spark, source, target, r["action"], r["end_date"], r["lookback_days"])
+        written = sorted(res.days_written)
+        missing = ", ".join(f"{d.isoformat()} ({why})" for d, why in res.missing) or None
+        log.append((r["request_id"], r["requested_at"], r["action"], r["attempt"], res.outcome, len(written),
+                    written[0] if written else None, written[-1] if written else None, missing))
+    return spark.createDataFrame(log, REPLAY_LOG_DDL)
 
 
 def requested_days(requests: DataFrame) -> DataFrame:

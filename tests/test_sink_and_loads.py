@@ -132,3 +132,19 @@ def test_compaction_keeps_rows_and_cuts_files(spark, tmp_path):
     after = sorted(tuple(r) for r in read_loaded(spark, dst, reconcile=True).select("date", "event_type", "id").collect())
     assert after == before
     assert {tuple(r) for r in leaf_counts(spark, dst).collect()} == {(D1, "view", 4), (D1, "click", 4), (D2, "view", 1)}
+
+
+def test_declared_misfits_name_the_field(spark, tmp_path):
+    from eventlake.operators.reports import declared_misfits
+
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    # Made-up rows: a quoted user id, a text value, a syntax error and an array
+    # whose second element carries a quoted user id.
+    write_day(src, D1, ['{"id":1,"event_type":"view","user_id":"7"}', '{"id":2,"event_type":"view","value":"x"}',
+                        '{"id":3,"event_type":"view","user_id":3,"value":1}', "{oops",
+                        '[{"id":4,"user_id":4},{"id":5,"user_id":"5"}]'])
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("event_type", T.StringType()),
+                           T.StructField("user_id", T.LongType()), T.StructField("value", T.DoubleType())])
+    L.load_day(spark, src, dst, D1, schema=schema)
+    got = {(r["field_name"]): r["n_rows"] for r in declared_misfits(read_loaded(spark, dst), schema).collect()}
+    assert got == {"user_id": 2, "value": 1, None: 1}
