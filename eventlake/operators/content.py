@@ -56,6 +56,24 @@ def object_contents(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select(*others, F.explode(udf(F.col(line))).alias("o")).select(*others, "o.event_id", "o.content")
 
 
+def repeated_id_objects(lines: DataFrame, line: str = "line") -> DataFrame:
+    """The object texts of well-formed lines whose event id occurs at least twice.
+
+    Only such events can have conflicting versions, so the Python helper never has
+    to look at the (vast majority of) events delivered once.  Ids are found with
+    JVM-side JSON functions: one object per object line, one per element of an
+    array line; the count per id is a partial (map-side) aggregation.
+    """
+    text = F.col(line)
+    first = F.regexp_extract(text, r"^\s*(\S)", 1)
+    elements = F.when(first == "[", F.from_json(text, "array<string>")).otherwise(F.array(text))
+    others = [c for c in lines.columns if c != line]
+    objs = lines.select(*others, F.explode(elements).alias(line)).withColumn(
+        "__id", F.get_json_object(F.col(line), "$.event_id").cast("bigint"))
+    repeated = objs.filter(F.col("__id").isNotNull()).groupBy("__id").count().filter(F.col("count") >= 2)
+    return objs.join(repeated.select("__id"), "__id", "left_semi").drop("__id")
+
+
 def conflicting_ids(contents: DataFrame, day: Column | str = "date") -> DataFrame:
     """Event ids seen with two or more distinct contents: versions, rows and folder dates."""
     per_version = contents.filter(F.col("event_id").isNotNull()).groupBy("event_id", "content").agg(
