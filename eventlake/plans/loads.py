@@ -7,7 +7,7 @@ Every job takes the caller's ``SparkSession``, a landing root and a target root.
   a window with a day that has no folder or no lines fails before anything is
   written, naming every such day; ``on_missing='skip'`` loads the rest instead.
 * :func:`load_day` is the single-day job with a text date argument.
-* :func:`load_days_sequentially` is the original per-day loop: each day inferred
+* :func:`load_days_sequentially` is the plain per-day loop: each day inferred
   and committed on its own, oldest first.
 * :func:`reload_days` replaces whole days, so repeating it changes nothing.
 * :func:`load_pending` loads the days the landing area has and the target lacks.

@@ -64,3 +64,18 @@ def test_requests_table(spark, data_dir):
     expected = sorted((r["request_id"], d) for r in raw if parse_day(r["end_date"])
                       for d in window_days(parse_day(r["end_date"]), r["lookback_days"]))
     assert sorted((r["request_id"], r["day"]) for r in date_window(spark, tables).collect()) == expected
+
+
+@pytest.mark.parametrize("name", ["request_validation", "date_window"])
+def test_request_queries_match_their_sql(spark, data_dir, name):
+    import duckdb
+
+    from eventlake.plans import requests as RQ
+
+    tables = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW load_requests AS SELECT * FROM read_parquet('{tables}/load_requests.parquet')")
+    sql = {"request_validation": RQ.REQUEST_VALIDATION_SQL, "date_window": RQ.DATE_WINDOW_SQL}[name]
+    expected = sorted(con.execute(sql).fetchall(), key=repr)
+    got = sorted((tuple(r) for r in getattr(RQ, name)(spark, tables).collect()), key=repr)
+    assert got == expected
