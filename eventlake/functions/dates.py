@@ -56,6 +56,13 @@ def day_folder(day: date) -> str:
     return f"date={day.isoformat()}"
 
 
+def calendar(spark, end_date: str | date, lookback_days: int | None) -> DataFrame:
+    """The window as a one-column ``day`` DataFrame, oldest first; empty for a negative lookback."""
+    end = require_day(end_date)
+    n = max((0 if lookback_days is None else int(lookback_days)) + 1, 0)
+    return spark.range(n).select(F.date_sub(F.lit(end), (F.lit(n - 1) - F.col("id")).cast("int")).alias("day"))
+
+
 def parsed_day(col: Column) -> Column:
     """Spark column: the date named by a strict ``Y-M-D`` text column, else null."""
     return F.when(

@@ -195,6 +195,12 @@ def first_rows(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
     return df.withColumn(pos, F.row_number().over(w)).filter(F.col(pos) <= n)
 
 
+def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of each day in the given order, with their position ``pos``."""
+    order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
+    return first_rows(df, ["date"], order, n)
+
+
 def top_groups(counts: DataFrame, n: int, order: Sequence[Column], pos: str = "pos") -> DataFrame:
     """The ``n`` first rows of a (small, aggregated) table in a total order, numbered from 1."""
     top = counts.orderBy(*order).limit(n)

@@ -29,19 +29,10 @@ from pyspark.sql import types as T
 from eventlake.functions.dates import require_day, window_days
 from eventlake.functions.schemas import CORRUPT_COLUMN
 from eventlake.operators.sink import replace_day, should_rebalance, write_events
-from eventlake.sources.landing import day_statuses, read_events
+from eventlake.sources.landing import MissingDaysError, day_statuses, read_events
 from eventlake.sources.loaded import leaf_counts, loaded_days
 
 
-class MissingDaysError(ValueError):
-    """Raised before writing when window days have no folder or no lines."""
-
-    def __init__(self, missing: Sequence[tuple[date, str]]):
-        self.missing = list(missing)
-        names = ", ".join(f"{d.isoformat()} ({reason})" for d, reason in self.missing)
-        super().__init__(f"{len(self.missing)} day(s) of the window cannot be loaded: {names}")
-
-
 @dataclass
 class LoadReport:
     """What a load did: days written, days skipped with their reason, and the target."""

@@ -202,6 +202,41 @@ def read_events(spark: SparkSession, root: str, days: Sequence[date],
     return normalize_events(raw)
 
 
+class MissingDaysError(ValueError):
+    """Raised before any work when requested days have no folder or no lines."""
+
+    def __init__(self, missing: Sequence[tuple[date, str]]):
+        self.missing = list(missing)
+        names = ", ".join(f"{d.isoformat()} ({reason})" for d, reason in self.missing)
+        super().__init__(f"{len(self.missing)} day(s) of the window cannot be loaded: {names}")
+
+
+def read_day(spark: SparkSession, root: str, day: date, schema: T.StructType | None = None) -> DataFrame:
+    """Parse one day folder; types are inferred from that day alone unless ``schema`` is given."""
+    return read_window(spark, root, day, 0, schema)
+
+
+def read_window(spark: SparkSession, root: str, end_date: date | str, lookback_days: int | None,
+                schema: T.StructType | None = None, on_missing: str = "error") -> DataFrame:
+    """Parse the day folders of a window as one data set with one set of column types.
+
+    Only the window's folders are listed and read.  With ``on_missing='error'`` a
+    window day without a folder or without lines raises :class:`MissingDaysError`
+    naming every such day; ``'skip'`` reads the other days.
+    """
+    from eventlake.functions.dates import window_days
+
+    days = window_days(end_date, lookback_days)
+    st = day_statuses(spark, root, days)
+    bad = [(d, st[d][2]) for d in days if st[d][2] != "ok"]
+    if bad and on_missing == "error":
+        raise MissingDaysError(bad)
+    ok = [d for d in days if st[d][2] == "ok"]
+    if not ok:
+        raise MissingDaysError(bad)
+    return read_events(spark, root, ok, schema)
+
+
 def read_lines(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
     """Raw lines: ``date, file_path, line_no, line`` (1-based line numbers).
 

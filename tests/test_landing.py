@@ -110,3 +110,26 @@ def test_read_lines_keeps_order_and_trailing_blank(spark, tmp_path):
     assert os.path.getsize(os.path.join(folder, "part-00000.json")) == len("a\n\nb\n\n")
     got = [(r["line_no"], r["line"]) for r in read_lines(spark, root, [D1]).orderBy("line_no").collect()]
     assert got == [(1, "a"), (2, ""), (3, "b"), (4, "")]
+
+
+def test_read_window_and_day(spark, tmp_path):
+    import pytest
+
+    from eventlake.sources.landing import MissingDaysError, read_day, read_window
+
+    root = str(tmp_path)
+    write_day(root, D1, ['{"id":1,"v":1}'])
+    write_day(root, D3, ['{"id":3,"v":1.5}'])
+    with pytest.raises(MissingDaysError) as err:
+        read_window(spark, root, D3, 2)
+    assert err.value.missing == [(D2, "absent")]
+    df = read_window(spark, root, D3, 2, on_missing="skip")
+    assert sorted((r["date"], r["v"]) for r in df.collect()) == [(D1, 1.0), (D3, 1.5)]
+    assert [r["v"] for r in read_day(spark, root, D1).collect()] == [1]
+
+
+def test_calendar(spark):
+    from eventlake.functions.dates import calendar, window_days
+
+    assert [r["day"] for r in calendar(spark, "2024-3-2", 3).collect()] == window_days("2024-03-02", 3)
+    assert calendar(spark, "2024-03-02", -1).count() == 0

@@ -86,3 +86,8 @@ def test_event_lags(spark):
     got = Counter({(r["date"], r["lag_days"]): r["n_rows"] for r in R.event_lags(df(spark)).collect()})
     assert got == Counter({(date(2024, 1, 1), 0): 1, (date(2024, 1, 1), 2): 1, (date(2024, 1, 1), None): 2,
                            (date(2024, 1, 2), -1): 1, (date(2024, 1, 2), 0): 1, (date(2024, 1, 3), 2): 1})
+
+
+def test_preview(spark):
+    got = sorted((r["date"], r["pos"], r["event_id"]) for r in R.preview(df(spark), ["event_id", "ts"], 1).collect())
+    assert got == [(date(2024, 1, 1), 1, 1), (date(2024, 1, 2), 1, 1), (date(2024, 1, 3), 1, 4)]
