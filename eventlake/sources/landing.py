@@ -108,16 +108,16 @@ def folder_file_sizes(spark: SparkSession, root: str, days: Sequence[date]) -> d
     fs = path.getFileSystem(conf)
     by_name = {day_folder(d): d for d in days}
     for st in fs.globStatus(path) or []:
-        d = by_name.get(st.getPath().getName())
+        d = by_name.get(str(st.getPath().toString()).rstrip("/").rsplit("/", 1)[-1])
         if d is not None and st.isDirectory():
             out[d] = []
+    # Three gateway calls per file: its path, whether it is a file, its length.
     for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern + "/*")) or []:
-        p = st.getPath()
-        d = by_name.get(p.getParent().getName())
-        if d is None or not st.isFile() or p.getName().startswith(("_", ".")):
+        parent, name = str(st.getPath().toString()).rsplit("/", 2)[-2:]
+        d = by_name.get(parent)
+        if d is None or name.startswith(("_", ".")) or not st.isFile():
             continue
-        out.setdefault(d, [])
-        if out[d] is None:
+        if out.get(d) is None:
             out[d] = []
         out[d].append(int(st.getLen()))
     return out
