@@ -10,9 +10,10 @@ event-type filter on the partition column prunes leaf folders, so no other folde
 files are opened.
 
 A table loaded one day at a time can hold different column types per day (JSON
-inference runs per load).  :func:`read_loaded` with ``reconcile=True`` reads each
-group of days that share a schema with that schema, then widens all groups to one
-column set (see :func:`eventlake.functions.schemas.widen`).
+inference runs per load).  :func:`read_loaded` first merges the stored footers
+(columns added over time are unioned); only when two days disagree on a column's
+type does it read each group of days that share a schema with that schema, then
+widen all groups to one column set (see :func:`eventlake.functions.schemas.widen`).
 """
 
 from __future__ import annotations
@@ -72,15 +73,26 @@ def _read(spark: SparkSession, target: str, schema: T.StructType, paths) -> Data
 
 
 def read_loaded(spark: SparkSession, target: str, days: Sequence[date] | None = None,
-                event_types: Sequence[str] | None = None, reconcile: bool = False,
+                event_types: Sequence[str] | None = None, reconcile: bool | None = None,
                 schema: T.StructType | None = None) -> DataFrame:
     """Rows of the loaded table, with ``date`` and ``event_type`` partition columns.
 
     ``days`` limits the read to those day folders; ``event_types`` keeps exactly
     those type values (case and spaces matter), pruning other leaf folders.
-    ``schema`` fixes the stored columns; ``reconcile`` widens days loaded with
-    different types to one column set.
+    ``schema`` fixes the stored columns.  Otherwise the stored schemas are merged
+    (columns added over time are unioned); when days were stored with conflicting
+    types (``reconcile=None`` detects it, ``True`` forces it) each group of days is
+    read with its own schema and all are widened to one column set.
     """
+    if schema is None and reconcile is None:
+        try:
+            schema = data_schema(spark, target, days, merge=True)
+        except Exception as err:  # a Py4JJavaError wrapping the SparkException
+            if "CANNOT_MERGE_SCHEMAS" not in str(err):
+                raise
+            reconcile = True
+        if schema is None and not reconcile:
+            return spark.createDataFrame([], _full_schema(T.StructType()))
     if reconcile and schema is None:
         df = _read_reconciled(spark, target, days)
     else:

@@ -148,3 +148,15 @@ def test_declared_misfits_name_the_field(spark, tmp_path):
     L.load_day(spark, src, dst, D1, schema=schema)
     got = {(r["field_name"]): r["n_rows"] for r in declared_misfits(read_loaded(spark, dst), schema).collect()}
     assert got == {"user_id": 2, "value": 1, None: 1}
+
+
+def test_read_loaded_widens_conflicting_days_by_default(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    write_day(src, D1, ['{"id":1,"event_type":"v","value":1,"u":5}'])
+    write_day(src, D2, ['{"id":2,"event_type":"v","value":1.5,"u":"x","device":"p"}'])
+    L.load_days_sequentially(spark, src, dst, [D1, D2])
+    got = sorted(tuple(r) for r in read_loaded(spark, dst).select("id", "value", "u", "device").collect())
+    assert got == [(1, 1.0, "5", None), (2, 1.5, "x", "p")]
+    write_day(src, D3, ['{"id":3,"event_type":"v","value":2.5,"u":"y"}'])
+    L.load_day(spark, src, dst, D3)
+    assert read_loaded(spark, dst, days=[D2, D3]).select("device").count() == 2
