@@ -9,7 +9,8 @@ from the file's path, never a timestamp inside the event.
 * :func:`day_status` tells, per requested day, whether it has lines, only
   zero-byte files, or no folder at all.
 * :func:`read_events` parses the JSON of whole day folders in one scan.
-* :func:`read_lines` yields raw lines with their file and line number.
+* :func:`read_lines` yields raw lines with their file and line number;
+  :func:`read_text_lines` yields only day and text, from a splittable scan.
 """
 
 from __future__ import annotations
@@ -266,6 +267,25 @@ def read_lines(spark: SparkSession, root: str, days: Sequence[date] | None = Non
     )
 
 
+def read_text_lines(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Raw lines as ``date, line``, without file or line number.
+
+    The text source splits large files across tasks, breaking lines the way the
+    JSON reader does (``\\n``, ``\\r\\n`` or ``\\r``), so this suits passes over
+    the whole landing area that only need each line's text and day.
+    """
+    if days is not None and len(days) == 0:
+        return spark.createDataFrame([], "date date, line string")
+    try:
+        raw = spark.read.text(root if days is None else days_glob(root, days))
+        raw.schema
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return spark.createDataFrame([], "date date, line string")
+        raise
+    return raw.select(folder_date(F.col("_metadata.file_path")).alias("date"), F.col("value").alias("line"))
+
+
 def line_kind(line: Column) -> Column:
     """Classify a raw line as ``'blank'``, ``'object'``, ``'array'`` or ``'malformed'``.
 

@@ -69,3 +69,21 @@ def test_conflicting_contents(spark):
             expected[eid] = (len(versions), len(mine), len({r[2] for r in mine}))
     assert got == expected == {2: (2, 2, 1), 3: (2, 3, 2)}
     assert object_contents(df).filter(F.col("event_id") == 1).select("content").distinct().count() == 1
+
+
+def test_text_lines_match_file_lines(spark, tmp_path):
+    from collections import Counter
+
+    from eventlake.sources.landing import read_lines, read_text_lines
+
+    root = str(tmp_path)
+    # Made-up files mixing line breaks, blank lines, a missing final break and a zero-byte file.
+    write_day(root, D1, ['{"event_id":1}', "", "  ", "not json"])
+    folder = write_day(root, D2, [], name="empty.json")
+    with open(f"{folder}/mixed.json", "wb") as f:
+        f.write(b'{"event_id":2}\r\n[{"event_id":3}]\r{"event_id":4}\n\n{"event_id":5}')
+    want = Counter((r["date"], r["line"]) for r in read_lines(spark, root).collect())
+    got = Counter((r["date"], r["line"]) for r in read_text_lines(spark, root).collect())
+    assert got == want
+    assert sum(want.values()) == 9
+    assert read_text_lines(spark, root, []).count() == 0
