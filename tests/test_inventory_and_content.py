@@ -87,3 +87,26 @@ def test_text_lines_match_file_lines(spark, tmp_path):
     assert got == want
     assert sum(want.values()) == 9
     assert read_text_lines(spark, root, []).count() == 0
+
+
+def test_scanned_malformed_lines_match_whole_file_lines(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up files: malformed lines among good, blank and array lines, mixed line breaks.
+    good = ['{"event_id":%d,"event_type":"view"}' % i for i in range(40)]
+    body = good[:10] + ["not json", ""] + good[10:25] + ["{broken", "[1,2]", "  "] + good[25:] + ["tail bad"]
+    write_day(root, D1, body, name="a.json")
+    write_day(root, D2, ["oops", "{}", "x y"], name="b c.json")
+    folder = write_day(root, D2, [], name="empty.json")
+    with open(f"{folder}/crlf.json", "wb") as f:
+        f.write(b'{"event_id":1}\r\nbad one\r{"event_id":2}\n\nbad two')
+    want = sorted(tuple(r) for r in I.malformed_lines(I.line_inventory(spark, root)).collect())
+    assert len(want) == 8
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("64", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = sorted(tuple(r) for r in I.scanned_malformed_lines(spark, root).collect())
+            assert got == want, size
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert I.scanned_malformed_lines(spark, root, []).count() == 0
