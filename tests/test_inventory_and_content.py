@@ -110,3 +110,31 @@ def test_scanned_malformed_lines_match_whole_file_lines(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert I.scanned_malformed_lines(spark, root, []).count() == 0
+
+
+def test_scanned_file_inventory_matches_whole_file_inventory(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up files: copies, arrays, blank and malformed lines, mixed line breaks, an empty file.
+    good = ['{"event_id":%d,"event_type":"view"}' % i for i in range(30)]
+    body = good[:10] + ["not json", "", '[{"event_id":90},{"event_id":91}]'] + good[10:] + ["  ", "tail bad"]
+    write_day(root, D1, body, name="a.json")
+    write_day(root, D1, body, name="copy of a.json")
+    write_day(root, D2, ["oops", "{}"], name="b.json")
+    folder = write_day(root, D2, [], name="empty.json")
+    with open(f"{folder}/crlf.json", "wb") as f:
+        f.write(b'{"event_id":1}\r\nbad one\r[{"event_id":2}]\n\n\r\nlast')
+    want = sorted(tuple(r) for r in I.file_inventory(I.line_inventory(spark, root)).select(
+        "date", "file_path", "length", "digest", "n_lines", "n_blank", "n_rows", "n_corrupt").collect())
+    assert len(want) == 4
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("64", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = sorted(tuple(r) for r in I.scanned_file_inventory(spark, root).collect())
+            assert got == want, size
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(tuple(r) for r in I.scanned_file_inventory(spark, root, [D2]).collect()) == \
+        [w for w in want if w[0] == D2]
+    assert I.scanned_file_inventory(spark, root, []).count() == 0
+    assert I.scanned_file_inventory(spark, str(tmp_path / "absent")).count() == 0
