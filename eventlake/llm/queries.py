@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.byte_pairs import decode_documents, encode_documents
+from eventlake.llm.embedding_dedup import embedding_groups
 from eventlake.llm.exact_dedup import exact_duplicates
+from eventlake.llm.licenses import licence_statements
+from eventlake.llm.line_dedup import repeated_lines
 from eventlake.llm.packing import packed_sequences
 from eventlake.llm.personal_data import personal_data
 from eventlake.llm.quality import quality_sample
@@ -53,3 +56,18 @@ def document_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are drawn as good text, by the labels of some of them."""
     return quality_sample(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of documents that repeat an earlier line, at most one character apart."""
+    return repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def near_embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings at a cosine of 0.95 or more."""
+    return embedding_groups(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that each document states."""
+    return licence_statements(spark.read.parquet(f"{tables}/documents.parquet"))

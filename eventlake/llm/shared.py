@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +43,23 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 def text_of(df: DataFrame, column: str = "text") -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(df[column], F.lit(""))
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The groups of two or more rows with equal keys, from batches of a partition that is sorted by them."""
+    rest = None
+    for batch in batches:
+        if rest is not None:
+            batch = pa.concat_batches([rest, batch])
+        if batch.num_rows:
+            changes = np.zeros(batch.num_rows - 1, bool)
+            for key in keys:
+                values = batch[key].to_numpy()
+                changes |= values[1:] != values[:-1]
+            starts = np.r_[0, np.flatnonzero(changes) + 1]
+            sizes = np.diff(starts)
+            for i in np.flatnonzero(sizes > 1):
+                yield batch.slice(starts[i], sizes[i])
+            rest = batch.slice(starts[-1])
+    if rest is not None and rest.num_rows > 1:
+        yield rest

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import components
-from eventlake.llm.shared import settle, text_of
+from eventlake.llm.shared import settle, sorted_groups, text_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -135,9 +135,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     positions = [[8 * byte + bit for byte in left_out for bit in range(8)] for left_out in choices]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for choice, nodes, values in _files(batches):
-            links = linked_lanes([v & (1 << 64) - 1 for v in values.tolist()], positions[choice], max_bits)
-            pairs = np.array(links, np.int64).reshape(-1, 2)
+        for file in sorted_groups(batches, ["choice", "kept"]):
+            values = [value & (1 << 64) - 1 for value in file["fingerprint"].to_pylist()]
+            links = linked_lanes(values, positions[file["choice"][0].as_py()], max_bits)
+            nodes, pairs = file["node"].to_numpy(), np.array(links, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(nodes[pairs[:, 0]]), pa.array(nodes[pairs[:, 1]])], ["a", "b"])
 
     return filed.repartition("choice", "kept").sortWithinPartitions("choice", "kept").mapInArrow(compared, "a long, b long")
@@ -151,24 +152,6 @@ def _kept_bytes(left_out: tuple[int, ...]) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The files with two or more fingerprints, from rows sorted by file: choice, nodes and fingerprints."""
-    rest: list[np.ndarray] | None = None
-    for batch in batches:
-        columns = [batch[name].to_numpy() for name in ("choice", "kept", "node", "fingerprint")]
-        if rest is not None:
-            columns = [np.concatenate(x) for x in zip(rest, columns, strict=True)]
-        choice, kept, nodes, values = columns
-        starts = np.flatnonzero(np.r_[True, (choice[1:] != choice[:-1]) | (kept[1:] != kept[:-1])]) if len(choice) else np.array([0])
-        sizes = np.diff(starts)
-        for i in np.flatnonzero(sizes > 1):
-            part = slice(starts[i], starts[i] + sizes[i])
-            yield int(choice[part.start]), nodes[part], values[part]
-        rest = [x[starts[-1] :] for x in columns]
-    if rest is not None and len(rest[0]) > 1:
-        yield int(rest[0][0]), rest[2], rest[3]
-
-
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """For each row of ``documents`` (doc_id, text) its fingerprint and its group of near duplicates.
 
