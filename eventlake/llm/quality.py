@@ -120,8 +120,8 @@ def quality_sample(documents: DataFrame, labels: DataFrame, bucket_bits: int = 1
     fitted on about ``labelled`` good documents at most, all else on all rows. k counts the
     documents that have a token and are at most e^``margin`` times less likely as good text than as any text. ``temperature`` scales the noise: 1 draws in proportion to importance, and the nearer to 0, the surer the most important
     documents are drawn, so that short good ones aren't lost to chance. Rows whose sampling
-    key ties with the last one drawn are all kept. A text that is null or has no tokens has log
-    importance 0 and isn't counted as good. Without good labels nothing tells good from bad, and
+    key ties with the last one drawn are all kept. A text that is null or has no tokens has a null
+    log importance and isn't kept. Without good labels nothing tells good from bad, and
     all documents with a token are kept. Other columns are ignored; no rows give no rows.
     """
     good = good_sample(labels, labelled)
@@ -134,7 +134,8 @@ def quality_sample(documents: DataFrame, labels: DataFrame, bucket_bits: int = 1
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = TokenHashes()
         for batch in batches:
-            sums = [float(ratios.value[ngram_buckets(text.as_py(), hashes, bucket_bits)].sum()) for text in batch["text"]]
+            buckets = (ngram_buckets(text.as_py(), hashes, bucket_bits) for text in batch["text"])
+            sums = [float(ratios.value[found].sum()) if len(found) else None for found in buckets]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sums, pa.float64())], ["doc_id", "log_importance"])
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of(documents).alias("text"))
@@ -142,7 +143,7 @@ def quality_sample(documents: DataFrame, labels: DataFrame, bucket_bits: int = 1
     scores = texts.mapInArrow(weighed, "doc_id long, log_importance double")
     scores = scores.withColumn("sampling_key", F.round((F.col("log_importance") - temperature * F.log(-F.log(uniform))) * 1e6).cast("long"))
     scores = settle(scores, "importance")
-    k = scores.where((F.col("log_importance") > -margin) & (F.col("log_importance") != 0)).count()
+    k = scores.where(F.col("log_importance") > -margin).count()
     last = kth_largest(scores, "sampling_key", k) if k else 0
-    kept = (F.col("sampling_key") >= last) if k else F.lit(False)
+    kept = F.coalesce(F.col("sampling_key") >= last, F.lit(False)) if k else F.lit(False)
     return scores.select("doc_id", "log_importance", (F.col("sampling_key") / 1e6).alias("sampling_key"), kept.alias("kept"))
