@@ -12,22 +12,24 @@ column helpers do the same for whole tables of load requests inside Spark.
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DAY_ARGUMENT = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", re.ASCII)
-DAY_ARGUMENT_SQL = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_ARGUMENT = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
+DAY_ARGUMENT_SQL = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_day(text: str | date | None) -> date | None:
     """The date named by ``text``, or None when it is not a strict real ``Y-M-D`` date."""
+    if isinstance(text, datetime):
+        return text.date()
     if isinstance(text, date):
         return text
     if text is None:
         return None
-    m = DAY_ARGUMENT.match(text)
+    m = DAY_ARGUMENT.fullmatch(text)
     if not m:
         return None
     try:

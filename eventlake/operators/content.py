@@ -2,10 +2,10 @@
 
 Two deliveries of an event are the same content when their JSON objects hold the
 same field-value pairs: key order and spacing do not matter, nested values compare
-by value, and a missing field differs from a field set to null.  The parsed table
-cannot tell missing from null, so content is taken from the raw line: each object
-(or each element of an array of objects) is re-serialised with sorted keys by a
-small Arrow-batched Python helper, then hashed.  Grouping and counting run in Spark.
+by value (1 equals 1.0), and a missing field differs from a field set to null.  The
+parsed table cannot tell missing from null, so content is taken from the raw line: each
+object (or each element of an array of objects) is written anew with sorted keys and
+hashed.  Only event ids and hashes are shuffled.
 """
 
 from __future__ import annotations
@@ -14,64 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _canonical_objects_udf():
-    # Built inside a function so Spark ships the helper by value to its Python workers.
-    def canonical(lines):
-        import hashlib
-        import json
-
-        import pandas as pd
-
-        out = []
-        for line in lines:
-            items = []
-            try:
-                doc = json.loads(line) if line is not None else None
-            except ValueError:
-                doc = None
-            objs = doc if isinstance(doc, list) else [doc]
-            if isinstance(doc, (dict, list)):
-                for obj in objs:
-                    if not isinstance(obj, dict):
-                        continue
-                    eid = obj.get("event_id")
-                    if isinstance(eid, bool) or not isinstance(eid, int) or not (-2**63 <= eid < 2**63):
-                        eid = None
-                    text = json.dumps(obj, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-                    items.append({"event_id": eid, "content": hashlib.sha256(text.encode("utf-8")).hexdigest()})
-            out.append(items)
-        return pd.Series(out)
-
-    return F.pandas_udf(canonical, "array<struct<event_id:bigint,content:string>>")
-
-
 def object_contents(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row per JSON object in well-formed lines: the line's other columns, ``event_id``, ``content``.
 
-    ``lines`` should hold only object and array lines (see the line inventory), so
-    the Python helper never sees blank or malformed text.
-    """
-    udf = _canonical_objects_udf()
-    others = [c for c in lines.columns if c != line]
-    return lines.select(*others, F.explode(udf(F.col(line))).alias("o")).select(*others, "o.event_id", "o.content")
-
-
-def repeated_id_objects(lines: DataFrame, line: str = "line") -> DataFrame:
-    """The object texts of well-formed lines whose event id occurs at least twice.
-
-    Only such events can have conflicting versions, so the Python helper never has
-    to look at the (vast majority of) events delivered once.  Ids are found with
-    JVM-side JSON functions: one object per object line, one per element of an
-    array line; the count per id is a partial (map-side) aggregation.
+    ``event_id`` is null where it isn't a whole number.
     """
     text = F.col(line)
     first = F.regexp_extract(text, r"^\s*(\S)", 1)
     elements = F.when(first == "[", F.from_json(text, "array<string>")).otherwise(F.array(text))
     others = [c for c in lines.columns if c != line]
-    objs = lines.select(*others, F.explode(elements).alias(line)).withColumn(
-        "__id", F.get_json_object(F.col(line), "$.event_id").cast("bigint"))
-    repeated = objs.filter(F.col("__id").isNotNull()).groupBy("__id").count().filter(F.col("count") >= 2)
-    return objs.join(repeated.select("__id"), "__id", "left_semi").drop("__id")
+    objects = lines.select(*others, F.explode(elements).alias("object")).select(*others, F.try_parse_json("object").alias("object"))
+    event_id = F.try_variant_get("object", "$.event_id", "variant")
+    whole = F.when(F.schema_of_variant(event_id) == "BIGINT", F.try_variant_get("object", "$.event_id", "bigint"))
+    return objects.where(F.col("object").isNotNull()).select(
+        *others, whole.alias("event_id"), F.sha2(F.to_json("object"), 256).alias("content"))
 
 
 def conflicting_ids(contents: DataFrame, day: Column | str = "date") -> DataFrame:

@@ -6,12 +6,10 @@ lands in ``event_type=__HIVE_DEFAULT_PARTITION__``; reserved characters are
 percent-escaped in folder names (``/`` as ``%2F``, ``=`` as ``%3D``, ``%`` as
 ``%25``); case, spaces and non-ASCII letters are kept.
 
-Before writing a large input, rows are rebalanced on the two partition keys so each
+Before writing, rows are rebalanced on the two partition keys so each
 leaf folder gets few files instead of one per input task and type; adaptive
 execution splits an oversized leaf (one hot event type) into several
-advisory-sized files.  A small input is written straight from its scan tasks
-instead: rebalancing it would coalesce the whole write into one or two tasks
-(see :func:`should_rebalance`).
+advisory-sized files.
 """
 
 from __future__ import annotations
@@ -38,33 +36,6 @@ def _prepare(df: DataFrame) -> DataFrame:
     return df
 
 
-def should_rebalance(spark, input_bytes: int | None) -> bool:
-    """Whether a rebalanced write of ``input_bytes`` still keeps every core busy.
-
-    Adaptive execution coalesces the rebalance shuffle into partitions of at least
-    the minimum partition size (or the advisory size when parallelism does not come
-    first).  Below two such partitions per core the write would collapse into a few
-    tasks each writing hundreds of leaf files, so a small input is written from its
-    scan tasks instead.  Unknown sizes rebalance.
-    """
-    if input_bytes is None:
-        return True
-    first = str(spark.conf.get("spark.sql.adaptive.coalescePartitions.parallelismFirst", "true")).lower() == "true"
-    if first:
-        per_task = _bytes(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1MB"))
-    else:
-        per_task = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    return input_bytes >= 2 * per_task * spark.sparkContext.defaultParallelism
-
-
-def _bytes(text: str) -> int:
-    t = str(text).strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
 def write_events(df: DataFrame, target: str, mode: str = "append", rebalance: bool = True) -> None:
     """Append (or write with ``mode``) rows under ``date=/event_type=`` folders of ``target``.
 
@@ -85,4 +56,6 @@ def replace_day(df: DataFrame, target: str, day: date, rebalance: bool = True) -
     out = _prepare(df).filter(F.col("date") == F.lit(day)).drop("date")
     if rebalance:
         out = out.hint("rebalance", "event_type")
-    out.write.mode("overwrite").partitionBy("event_type").parquet(f"{target.rstrip('/')}/{day_folder(day)}")
+    # Static, whatever the session says: event types that the day no longer has must go.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("event_type").parquet(f"{target.rstrip('/')}/{day_folder(day)}")

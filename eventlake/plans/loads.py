@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from eventlake.functions.dates import require_day, window_days
 from eventlake.functions.schemas import CORRUPT_COLUMN
-from eventlake.operators.sink import replace_day, should_rebalance, write_events
+from eventlake.operators.sink import replace_day, write_events
 from eventlake.sources.landing import MissingDaysError, day_statuses, read_events
 from eventlake.sources.loaded import leaf_counts, loaded_days
 
@@ -44,44 +44,33 @@ class LoadReport:
 
 def check_days(spark: SparkSession, source: str, days: Sequence[date]) -> tuple[list[date], list[tuple[date, str]]]:
     """Split ``days`` into loadable ones and ``(day, reason)`` for the others."""
-    ok, bad, _ = _check(spark, source, days)
-    return ok, bad
-
-
-def _check(spark: SparkSession, source: str, days: Sequence[date]):
     if not days:
-        return [], [], 0
+        return [], []
     st = day_statuses(spark, source, days)
     status = {d: v[2] for d, v in st.items()}
     ok = [d for d in sorted(set(days)) if status.get(d) == "ok"]
     bad = [(d, status.get(d, "absent")) for d in sorted(set(days)) if status.get(d) != "ok"]
-    return ok, bad, sum(st[d][3] for d in ok)
+    return ok, bad
 
 
 def load_days(spark: SparkSession, source: str, target: str, days: Sequence[date],
               schema: T.StructType | None = None, on_missing: str = "error",
-              rebalance: bool | None = None) -> LoadReport:
-    """Append the given days in one scan and one write (see module docs).
-
-    ``rebalance=None`` decides from the size of the day folders (see
-    :func:`eventlake.operators.sink.should_rebalance`).
-    """
+              rebalance: bool = True) -> LoadReport:
+    """Append the given days in one scan and one write (see module docs)."""
     if on_missing not in ("error", "skip"):
         raise ValueError("on_missing must be 'error' or 'skip'")
-    ok, bad, size = _check(spark, source, days)
+    ok, bad = check_days(spark, source, days)
     if bad and on_missing == "error":
         raise MissingDaysError(bad)
     report = LoadReport(target=target, loaded=ok, skipped=bad)
     if ok:
-        if rebalance is None:
-            rebalance = should_rebalance(spark, size)
         write_events(read_events(spark, source, ok, schema), target, mode="append", rebalance=rebalance)
     return report
 
 
 def load_window(spark: SparkSession, source: str, target: str, end_date: str | date,
                 lookback_days: int | None, schema: T.StructType | None = None,
-                on_missing: str = "error", rebalance: bool | None = None) -> LoadReport:
+                on_missing: str = "error", rebalance: bool = True) -> LoadReport:
     """Backfill the window ending ``end_date`` and reaching ``lookback_days`` back, both ends in."""
     return load_days(spark, source, target, window_days(end_date, lookback_days), schema, on_missing, rebalance)
 
@@ -115,12 +104,11 @@ def reload_days(spark: SparkSession, source: str, target: str, days: Sequence[da
     the target is then overwritten as a whole, every ``event_type`` folder included,
     so a repeated run leaves the same table.  Days without lines are left alone.
     """
-    ok, bad, size = _check(spark, source, days)
+    ok, bad = check_days(spark, source, days)
     if ok:
         events = read_events(spark, source, ok, schema)
-        rebalance = should_rebalance(spark, size // len(ok))
         for d in ok:
-            replace_day(events, target, d, rebalance=rebalance)
+            replace_day(events, target, d)
     return LoadReport(target=target, loaded=ok, skipped=bad)
 
 
@@ -167,16 +155,16 @@ def day_count_gaps(spark: SparkSession, source: str, target: str, days: Sequence
 def repair_days(spark: SparkSession, source: str, target: str, days: Sequence[date]) -> DataFrame:
     """Reload exactly the days whose loaded row count differs from their source count.
 
-    Returns ``date, rows_before, rows_after, repaired`` per requested day.  The
+    Returns ``date, rows_before, rows_after, repaired`` per requested day; a day whose
+    folder has gone from the source can't be repaired and keeps its rows.  The
     comparison is materialised before any day is replaced.
     """
     before = day_count_gaps(spark, source, target, days).collect()
     stale = [r["date"] for r in before if r["source_rows"] != r["loaded_rows"]]
-    if stale:
-        reload_days(spark, source, target, stale)
+    reloaded = set(reload_days(spark, source, target, stale).loaded)
     after = {r["date"]: r["n"] for r in
              leaf_counts(spark, target, days).groupBy("date").agg(F.sum("n_rows").alias("n")).collect()}
-    rows = [(r["date"], r["loaded_rows"], int(after.get(r["date"], 0) or 0), r["date"] in stale) for r in before]
+    rows = [(r["date"], r["loaded_rows"], int(after.get(r["date"], 0) or 0), r["date"] in reloaded) for r in before]
     return spark.createDataFrame(rows, "date date, rows_before bigint, rows_after bigint, repaired boolean")
 
 

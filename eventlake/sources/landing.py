@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.dates import day_folder
+from eventlake.functions.dates import day_folder, parse_day
 from eventlake.functions.schemas import CORRUPT_COLUMN, with_corrupt_column
 
 PAYLOAD_DATE = "payload_date"
@@ -65,6 +65,14 @@ def _is_missing_path(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
+def landed_days(spark: SparkSession, root: str) -> list[date]:
+    """Every day that has a folder under ``root``, oldest first, from one listing of the root."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/date=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    days = (parse_day(str(status.getPath().getName()).removeprefix("date=")) for status in found)
+    return sorted(day for day in days if day)
+
+
 def list_files(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
     """One row per landed file: folder date, relative path, full path, size, mtime.
 
@@ -160,12 +168,16 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     """Give parsed JSON the table's shape.
 
     ``date`` becomes the folder date of each row's file; a payload field that was
-    itself called ``date`` is kept as ``payload_date``; the malformed-line column and
+    itself called ``date`` is kept as ``payload_date`` (with underscores added while that
+    name is taken); the malformed-line column and
     ``event_type`` always exist, so every window shares one column set.
     """
     df = raw.select("*", folder_date(F.col("_metadata.file_path")).alias("__folder_date"))
     if "date" in raw.columns:
-        df = df.withColumnRenamed("date", PAYLOAD_DATE)
+        taken, name = {c.lower() for c in raw.columns}, PAYLOAD_DATE
+        while name in taken:
+            name += "_"
+        df = df.withColumnRenamed("date", name)
     df = df.withColumnRenamed("__folder_date", "date")
     if CORRUPT_COLUMN not in df.columns:
         df = df.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
@@ -291,7 +303,8 @@ def line_kind(line: Column) -> Column:
 
     Uses the same JSON parser as the reader: an object parses without error, an
     array parses as objects only.  A malformed line is the one the reader keeps as
-    text in ``_corrupt_record``.
+    text in ``_corrupt_record``, or one with more after its first value, of which the
+    reader takes only that value.
     """
     probe_obj = F.from_json(
         line,
@@ -300,8 +313,10 @@ def line_kind(line: Column) -> Column:
     )
     probe_arr = F.from_json(line, "array<struct<`__probe`: string>>")
     first = F.regexp_extract(line, r"^\s*(\S)", 1)
+    values = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>"))
     return (
         F.when(line.rlike(r"^\s*$"), "blank")
+        .when(values > 1, "malformed")
         .when((first == "{") & probe_obj.getField(CORRUPT_COLUMN).isNull() & probe_obj.isNotNull(), "object")
         .when((first == "[") & probe_arr.isNotNull(), "array")
         .otherwise("malformed")

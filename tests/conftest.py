@@ -1,7 +1,6 @@
 import os
 import sys
 import tempfile
-from datetime import date
 
 import pytest
 
@@ -32,16 +31,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-def write_day(root, day, lines, name="part-00000.json"):
-    """Write one JSON Lines file into the day folder of a landing root."""
-    folder = os.path.join(root, f"date={day.isoformat()}")
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
-        if lines:
-            f.write("\n".join(lines) + "\n")
-    return folder
-
-
-D1, D2, D3 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)

@@ -79,3 +79,10 @@ def test_request_queries_match_their_sql(spark, data_dir, name):
     expected = sorted(con.execute(sql).fetchall(), key=repr)
     got = sorted((tuple(r) for r in getattr(RQ, name)(spark, tables).collect()), key=repr)
     assert got == expected
+
+
+def test_odd_day_arguments():
+    from datetime import date, datetime
+
+    assert parse_day("2024-03-15\n") is None
+    assert parse_day(datetime(2024, 3, 15, 7)) == date(2024, 3, 15)

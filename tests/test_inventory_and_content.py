@@ -5,8 +5,8 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from conftest import D1, D2, write_day
-from eventlake.operators.content import conflicting_ids, object_contents, repeated_id_objects
+from landing_days import D1, D2, write_day
+from eventlake.operators.content import conflicting_ids, object_contents
 from eventlake.plans import inventory as I
 
 
@@ -54,8 +54,7 @@ def test_conflicting_contents(spark):
         (D2, '{"event_id":3,"n":{"x":[2,1]}}'),
     ]
     df = spark.createDataFrame(lines + [(D1, '{"event_id":9,"a":1}')], "date date, line string")
-    assert object_contents(repeated_id_objects(df)).filter(F.col("event_id") == 9).count() == 0
-    got = {r["event_id"]: tuple(r)[1:] for r in conflicting_ids(object_contents(repeated_id_objects(df))).collect()}
+    got = {r["event_id"]: tuple(r)[1:] for r in conflicting_ids(object_contents(df)).collect()}
     expected = {}
     rows = []
     for d, line in lines:

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import D1, D2, D3, write_day
+from landing_days import D1, D2, D3, write_day
 from eventlake.functions.schemas import schema_rows
 from eventlake.sources.landing import (
     day_statuses, infer_schema, line_kind, missing_days, read_events, read_lines,

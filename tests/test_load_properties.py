@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from conftest import D1, D2, D3, write_day
+from landing_days import D1, D2, D3, write_day
 from eventlake.plans import loads as L
 from eventlake.sources.loaded import read_loaded
 

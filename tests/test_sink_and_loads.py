@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import D1, D2, D3, write_day
+from landing_days import D1, D2, D3, write_day
 from eventlake.plans import loads as L
 from eventlake.plans.compact import compact_days
 from eventlake.sources.loaded import leaf_counts, leaf_files, read_loaded
@@ -160,3 +160,33 @@ def test_read_loaded_widens_conflicting_days_by_default(spark, tmp_path):
     write_day(src, D3, ['{"id":3,"event_type":"v","value":2.5,"u":"y"}'])
     L.load_day(spark, src, dst, D3)
     assert read_loaded(spark, dst, days=[D2, D3]).select("device").count() == 2
+
+
+def test_reload_replaces_whole_days_in_a_dynamic_session(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    write_day(src, D1, ['{"event_id": 1, "event_type": "view"}', '{"event_id": 2, "event_type": "click"}'])
+    L.load_day(spark, src, dst, D1)
+    write_day(src, D1, ['{"event_id": 1, "event_type": "view"}'])
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        L.reload_days(spark, src, dst, [D1])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert [r["event_id"] for r in read_loaded(spark, dst).collect()] == [1]
+
+
+def test_a_day_gone_from_the_source_is_not_repaired(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    write_day(src, D1, ['{"event_id": 1, "event_type": "view"}'])
+    L.load_day(spark, src, dst, D1)
+    rows = L.repair_days(spark, str(tmp_path / "other"), dst, [D1]).collect()
+    assert [(r["rows_before"], r["rows_after"], r["repaired"]) for r in rows] == [(1, 1, False)]
+
+
+def test_a_field_named_date_finds_a_free_name(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    write_day(src, D1, ['{"event_type": "view", "date": "a", "payload_date": "b"}'])
+    L.load_day(spark, src, dst, D1)
+    row = read_loaded(spark, dst).first()
+    assert (row["date"], row["payload_date"], row["payload_date_"]) == (D1, "b", "a")

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import D1, D2, D3, write_day
+from landing_days import D1, D2, D3, write_day
 from eventlake.plans.schema_reports import declared_differences, drift_report, schemas_by_day
 from eventlake.streaming import landing_stream as LS
 
@@ -71,3 +71,18 @@ def test_schema_drift_and_declared_differences(spark, tmp_path):
         "field_name string, data_type string, since_day date")
     issues = sorted((r["date"], r["field_name"], r["issue"]) for r in declared_differences(schemas, fields).collect())
     assert issues == [(D2, "user_id", "type"), (D3, "device", "absent")]
+
+
+def test_a_file_much_older_than_the_newest_is_streamed(spark, tmp_path):
+    import os
+    import time
+
+    src = str(tmp_path / "src")
+    write_day(src, D1, ['{"event_id": 1, "event_type": "view"}'])
+    old = time.time() - 9 * 86400
+    os.utime(os.path.join(src, f"date={D1.isoformat()}", "part-00000.json"), (old, old))
+    write_day(src, D2, ['{"event_id": 2, "event_type": "view"}'])
+    schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("event_type", T.StringType())])
+    dst = str(tmp_path / "dst")
+    LS.start_landing_load(LS.landing_events(spark, src, schema), dst, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r["event_id"] for r in spark.read.parquet(dst).collect()) == [1, 2]
