@@ -14,20 +14,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.merges import LETTER, NUMBER, SIGN, MergeTable, WordEncoder, byte_letters
-from eventlake.llm.shared import text_of
+from eventlake.llm.shared import small_batches, text_of
 
 #: How the vocabulary splits a text into words: the pattern published with it, and the same for Latin texts.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LATIN_WORD = rf"""'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?{SIGN}+|\s+(?!\S)|\s+"""
 
+#: Words that a Python process remembers. Encoding and decoding in one go takes two processes for each task.
+REMEMBERED = 150_000
+
 
 class BytePairs:
-    """Encoder and decoder for the vocabulary in the text of a tokenizer file."""
+    """Encoder for the vocabulary in the text of a tokenizer file."""
+
+    def __init__(self, tokenizer: str):
+        content = json.loads(tokenizer)
+        added = {token["content"]: token["id"] for token in content["added_tokens"]}
+        merges = MergeTable(content["model"])
+        self.encode = WordEncoder(merges, re.compile(LATIN_WORD), regex.compile(WORD), added, remembered=REMEMBERED).encode
+
+
+class TokenBytes:
+    """Decoder for the vocabulary in the text of a tokenizer file."""
 
     def __init__(self, tokenizer: str):
         content = json.loads(tokenizer)
         added = {token["content"]: token["id"] for token in content["added_tokens"]}
-        self.encode = WordEncoder(MergeTable(content["model"]), re.compile(LATIN_WORD), regex.compile(WORD), added).encode
         letters = {letter: b for b, letter in byte_letters().items()}
         self.tokens = {number: bytes(letters[c] for c in token) for token, number in content["model"]["vocab"].items()}
         self.tokens |= {number: token.encode() for token, number in added.items()}
@@ -43,6 +55,12 @@ def byte_pairs(tokenizer: str) -> BytePairs:
     return BytePairs(tokenizer)
 
 
+@lru_cache(maxsize=1)
+def token_bytes(tokenizer: str) -> TokenBytes:
+    """The decoder of a vocabulary, kept likewise."""
+    return TokenBytes(tokenizer)
+
+
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """The tokens of each row of ``documents`` (doc_id, text), for the vocabulary in ``tokenizer``.
 
@@ -53,7 +71,7 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = list(pairs.encode(batch["text"].to_pylist()))
             counts = pa.array([len(each) // 4 for each in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
@@ -66,9 +84,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded``, as made by encode_documents, with the column text decoded from ids."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(tokenizer)
-        for batch in batches:
-            texts = pa.array([pairs.decode(ids.as_py()) for ids in batch["ids"]], pa.string())
+        vocabulary = token_bytes(tokenizer)
+        for batch in small_batches(batches):
+            texts = pa.array([vocabulary.decode(ids.as_py()) for ids in batch["ids"]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "n_tokens", "ids", "text"])
 
     columns = encoded.select("doc_id", "n_tokens", "ids")
