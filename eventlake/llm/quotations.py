@@ -51,27 +51,31 @@ def replies(messages: DataFrame) -> DataFrame:
 def reply_threads(messages: DataFrame) -> DataFrame:
     """For each message that replies to another, the first message of its thread and its depth below that.
 
-    Each round joins every message's highest known ancestor with that one's own, which doubles the
-    distance, so that long threads take few rounds.
+    Each round joins the highest known ancestor of a message with that one's own, which doubles the
+    distance, so that long threads take few rounds. A message leaves the rounds once its ancestor
+    has none above it, so that later rounds hold only what is deep in long threads.
     """
-    above = settle(replies(messages).select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth"), "reply_to"), "replies")
-    while True:
-        higher = above.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        joined = above.join(higher, ["conv_id", "thread"], "left")
+    first = replies(messages).select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth"), "reply_to")
+    rising = settle(first.withColumn("at_top", F.lit(False)), "replies")
+    finished = rising.where("at_top")
+    while not rising.isEmpty():
+        higher = finished.union(rising).select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"), F.col("at_top").alias("then_at_top")
+        )
         raised = settle(
-            joined.select(
+            rising.join(higher, ["conv_id", "thread"], "left").select(
                 "conv_id",
                 "turn",
                 F.coalesce("higher", "thread").alias("thread"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                 "reply_to",
-                F.col("higher").isNotNull().alias("moved"),
+                F.coalesce("then_at_top", F.lit(True)).alias("at_top"),
             ),
             "replies",
         )
-        above = raised.drop("moved")
-        if raised.where("moved").isEmpty():
-            return above
+        finished = finished.union(raised.where("at_top"))
+        rising = raised.where("not at_top")
+    return finished.drop("at_top")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:

@@ -63,3 +63,11 @@ def test_replies(spark):
         (1, 5): (5, 0, None, ""),
         (2, 0): (0, 0, None, "Quoted from elsewhere"),
     }
+
+
+def test_long_threads(spark):
+    # Messages made up for the test: one long chain of replies, and one message that all others answer.
+    rows = [(1, i, f"> line {i - 1}\nline {i}") for i in range(40)] + [(2, 0, "start")] + [(2, i, f"> start\nanswer {i}") for i in range(1, 30)]
+    table = spark.createDataFrame([(c, t, "user", text) for c, t, text in rows], "conv_id long, turn long, role string, text string")
+    got = {(r["conv_id"], r["turn"]): (r["thread"], r["depth"]) for r in reply_ordered(table).collect()}
+    assert got == {(1, i): (0, i) for i in range(40)} | {(2, i): (0, min(i, 1)) for i in range(30)}
