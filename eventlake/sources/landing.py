@@ -313,10 +313,11 @@ def line_kind(line: Column) -> Column:
     )
     probe_arr = F.from_json(line, "array<struct<`__probe`: string>>")
     first = F.regexp_extract(line, r"^\s*(\S)", 1)
-    values = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>"))
+    # With another value put behind it, a line that holds one value makes a list of two.
+    values = F.size(F.from_json(F.concat(F.lit("["), line, F.lit(", 0]")), "array<string>"))
     return (
         F.when(line.rlike(r"^\s*$"), "blank")
-        .when(values > 1, "malformed")
+        .when(F.coalesce(values, F.lit(0)) != 2, "malformed")
         .when((first == "{") & probe_obj.getField(CORRUPT_COLUMN).isNull() & probe_obj.isNotNull(), "object")
         .when((first == "[") & probe_arr.isNotNull(), "array")
         .otherwise("malformed")

@@ -22,13 +22,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.dates import day_folder
 from eventlake.functions.schemas import conform, reconcile as reconcile_schemas
-from eventlake.sources.landing import _is_missing_path, days_glob
+from eventlake.sources.landing import _is_missing_path, days_glob, decoded_path
 
 PARTITION_SCHEMA = T.StructType([
     T.StructField("date", T.DateType(), True),
@@ -49,16 +49,27 @@ def _full_schema(data: T.StructType) -> T.StructType:
     return T.StructType(fields + list(PARTITION_SCHEMA.fields))
 
 
+def leaf_folders(spark: SparkSession, target: str, days: Sequence[date] | None, event_types: Sequence[str]) -> list[str]:
+    """The stored folders of the given types, of ``days`` or all, from a listing."""
+    value = decoded_path(F.regexp_replace("leaf", "^event_type=", ""))
+    found = leaf_files(spark, target, days).filter(value.isin(list(event_types))).select("date", "leaf").distinct()
+    return sorted(f"{target.rstrip('/')}/{day_folder(r['date'])}/{r['leaf']}" for r in found.collect())
+
+
 def data_schema(spark: SparkSession, target: str, days: Sequence[date] | None = None,
                 merge: bool = False) -> T.StructType | None:
     """Stored (non-partition) columns of the table, or None when nothing is stored."""
     if days is not None and len(days) == 0:
         return None
+    return _stored_schema(spark, target, [_pattern(target, days)], merge)
+
+
+def _stored_schema(spark: SparkSession, target: str, paths: Sequence[str], merge: bool) -> T.StructType | None:
     try:
         df = (
             spark.read.option("basePath", target.rstrip("/"))
             .option("mergeSchema", str(merge).lower())
-            .parquet(_pattern(target, days))
+            .parquet(*paths)
         )
         schema = df.schema
     except AnalysisException as err:
@@ -78,15 +89,19 @@ def read_loaded(spark: SparkSession, target: str, days: Sequence[date] | None =
     """Rows of the loaded table, with ``date`` and ``event_type`` partition columns.
 
     ``days`` limits the read to those day folders; ``event_types`` keeps exactly
-    those type values (case and spaces matter), pruning other leaf folders.
+    those type values (case and spaces matter); no file of another type is opened,
+    unless days were stored with conflicting types.
     ``schema`` fixes the stored columns.  Otherwise the stored schemas are merged
     (columns added over time are unioned); when days were stored with conflicting
     types (``reconcile=None`` detects it, ``True`` forces it) each group of days is
     read with its own schema and all are widened to one column set.
     """
+    paths = [_pattern(target, days)]
+    if event_types is not None:
+        paths = leaf_folders(spark, target, days, event_types) or paths
     if schema is None and reconcile is None:
         try:
-            schema = data_schema(spark, target, days, merge=True)
+            schema = None if days is not None and len(days) == 0 else _stored_schema(spark, target, paths, merge=True)
         except Exception as err:  # a Py4JJavaError wrapping the SparkException
             if "CANNOT_MERGE_SCHEMAS" not in str(err):
                 raise
@@ -101,7 +116,7 @@ def read_loaded(spark: SparkSession, target: str, days: Sequence[date] | None =
             return spark.createDataFrame([], _full_schema(T.StructType()))
         full = _full_schema(data)
         try:
-            df = _read(spark, target, full, [_pattern(target, days)])
+            df = _read(spark, target, full, paths)
             df.schema
         except AnalysisException as err:
             if _is_missing_path(err):
@@ -134,6 +149,11 @@ def _read_reconciled(spark: SparkSession, target: str, days: Sequence[date] | No
     return out
 
 
+def leaf_name(path: Column) -> Column:
+    """The ``event_type=`` folder of a data file's path, as stored."""
+    return F.regexp_extract(path, _LEAF_RE, 1)
+
+
 def leaf_files(spark: SparkSession, target: str, days: Sequence[date] | None = None) -> DataFrame:
     """One row per data file of the table: ``date, leaf, path, length``.
 
@@ -157,7 +177,7 @@ def leaf_files(spark: SparkSession, target: str, days: Sequence[date] | None = N
     path = F.col("path")
     return raw.select(
         F.to_date(F.regexp_extract(path, _DAY_RE, 1)).alias("date"),
-        F.regexp_extract(path, _LEAF_RE, 1).alias("leaf"),
+        leaf_name(path).alias("leaf"),
         path,
         F.col("length"),
     )

@@ -133,3 +133,11 @@ def test_calendar(spark):
 
     assert [r["day"] for r in calendar(spark, "2024-3-2", 3).collect()] == window_days("2024-03-02", 3)
     assert calendar(spark, "2024-03-02", -1).count() == 0
+
+
+def test_lines_with_more_than_one_value_are_malformed(spark):
+    # Lines made up for the test.
+    lines = ['{"a":1}{"a":2}', '{"a":1} {"a":2}', '{"a":1},{"a":2}', '{"a":1} junk', '{"a":1}]', '[{"a":1}] {"a":3}']
+    table = spark.createDataFrame([(line,) for line in [*lines, '{"a":1} ', '[{"a":1}, {"a":2}]']], "line string")
+    kinds = [r[0] for r in table.select(line_kind(F.col("line"))).collect()]
+    assert kinds == ["malformed"] * len(lines) + ["object", "array"]

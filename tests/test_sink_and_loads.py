@@ -190,3 +190,27 @@ def test_a_field_named_date_finds_a_free_name(spark, tmp_path):
     L.load_day(spark, src, dst, D1)
     row = read_loaded(spark, dst).first()
     assert (row["date"], row["payload_date"], row["payload_date_"]) == (D1, "b", "a")
+
+
+def test_compaction_leaves_large_files_alone(spark, tmp_path):
+    src, dst = str(tmp_path / "s"), str(tmp_path / "t")
+    write_day(src, D1, ['{"event_id":1,"event_type":"a b/c"}', '{"event_id":2,"event_type":"view"}', "oops"])
+    for _ in range(3):
+        L.load_day(spark, src, dst, "2024-1-1")
+    rows = sorted(map(str, read_loaded(spark, dst).collect()))
+    kept = compact_days(spark, dst, [D1], file_bytes=100)
+    assert (kept.leaves, kept.files_before) == (0, 0)
+    report = compact_days(spark, dst, [D1])
+    assert (report.leaves, report.files_before, report.files_after) == (3, 9, 3)
+    assert sorted(map(str, read_loaded(spark, dst).collect())) == rows
+
+
+def test_a_read_of_one_type_opens_no_other_file(spark, tmp_path):
+    src, dst = str(tmp_path / "s"), str(tmp_path / "t")
+    write_day(src, D1, ['{"event_id":1,"event_type":"promo/a=1"}', '{"event_id":2,"event_type":"view"}'])
+    L.load_day(spark, src, dst, "2024-01-01")
+    for path in glob.glob(f"{dst}/date=*/event_type=view/*.parquet"):
+        with open(path, "wb") as file:  # deliberately corrupted for the test
+            file.write(b"damaged")
+    assert [r["event_id"] for r in read_loaded(spark, dst, [D1], ["promo/a=1"]).collect()] == [1]
+    assert read_loaded(spark, dst, [], ["view"]).count() == 0

@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landing_days import D1, D2, D3, write_day
+from eventlake.plans.compact import compact_days
+from eventlake.plans.loads import load_day, reload_days
 from eventlake.plans.schema_reports import declared_differences, drift_report, schemas_by_day
+from eventlake.sources.loaded import read_loaded
 from eventlake.streaming import landing_stream as LS
 
 SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("event_type", T.StringType()),
@@ -86,3 +89,26 @@ def test_a_file_much_older_than_the_newest_is_streamed(spark, tmp_path):
     dst = str(tmp_path / "dst")
     LS.start_landing_load(LS.landing_events(spark, src, schema), dst, str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted(r["event_id"] for r in spark.read.parquet(dst).collect()) == [1, 2]
+
+
+def test_batch_jobs_and_the_stream_share_a_table(spark, tmp_path):
+    live, target, ckpt = (str(tmp_path / name) for name in ("live", "t", "c"))
+    write_day(live, D1, ['{"event_id":1,"event_type":"view"}', '{"event_id":2,"event_type":"a/b"}'])
+    write_day(live, D2, ['{"event_id":3,"event_type":"view"}'])
+    run(spark, live, [lambda ev: LS.start_landing_load(ev, target, ckpt)])
+    load_day(spark, live, target, "2024-01-01", SCHEMA)
+    reload_days(spark, live, target, [D2], SCHEMA)
+    assert compact_days(spark, target, [D1, D2]).files_after == 2
+    write_day(live, D2, ['{"event_id":4,"event_type":"click"}'], name="late.json")
+    run(spark, live, [lambda ev: LS.start_landing_load(ev, target, ckpt)])
+    whole = sorted((r["date"], r["event_id"]) for r in read_loaded(spark, target).collect())
+    by_day = sorted((r["date"], r["event_id"]) for day in (D1, D2) for r in read_loaded(spark, target, [day]).collect())
+    assert whole == by_day == [(D1, 1), (D1, 1), (D1, 2), (D1, 2), (D2, 3), (D2, 4)]
+
+
+def test_a_repeated_batch_adds_nothing(spark, tmp_path):
+    target = str(tmp_path / "t")
+    batch = spark.createDataFrame([(D1, "view", 1), (D1, "a b/c", 2)], "date date, event_type string, event_id long")
+    for _ in range(2):
+        LS.publish_batch(batch, target, f"{target}/_batches/0")
+    assert sorted(tuple(r) for r in spark.read.parquet(target).select("event_id", "event_type").collect()) == [(1, "view"), (2, "a b/c")]
