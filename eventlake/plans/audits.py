@@ -18,14 +18,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.schemas import CORRUPT_COLUMN, conform, reconcile, type_name
 from eventlake.operators.sink import partition_value
 from eventlake.plans.loads import check_days
-from eventlake.sources.landing import read_events
+from eventlake.sources.landing import PAYLOAD_DATE, infer_schema, read_events
 from eventlake.sources.loaded import data_schema, leaf_counts, read_loaded
 
 
+EVENT_TYPE_ONLY = T.StructType([T.StructField("event_type", T.StringType())])
+
+
 def stored_event_type(df: DataFrame) -> DataFrame:
     """``event_type`` as the partition folder keeps it: text, with ``''`` becoming null."""
     return df.withColumn("event_type", partition_value(F.col("event_type")))
@@ -36,8 +40,30 @@ def _calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:
 
 
 def _source(spark: SparkSession, source: str, days: Sequence[date]) -> DataFrame | None:
+    """Day and event type of the source rows, in one pass: with a declared field, no types are inferred."""
     ok, _ = check_days(spark, source, days)
-    return stored_event_type(read_events(spark, source, ok)) if ok else None
+    return stored_event_type(read_events(spark, source, ok, EVENT_TYPE_ONLY)) if ok else None
+
+
+def _source_as_stored(spark: SparkSession, source: str, target: str, days: Sequence[date]) -> list[DataFrame]:
+    """Source rows with all their fields, plain values parsed with the type that the target has for their day.
+
+    Days that share a stored schema are read together.
+    """
+    groups: dict[str, tuple[dict[str, T.DataType], list[date]]] = {}
+    for day in check_days(spark, source, days)[0]:
+        stored = data_schema(spark, target, [day], merge=True) or T.StructType()
+        # The table keeps a field named date under another name.
+        types = {"date" if f.name == PAYLOAD_DATE else f.name: f.dataType for f in stored}
+        groups.setdefault(stored.json(), (types, []))[1].append(day)
+    parts = []
+    for types, group in groups.values():
+        fields = []
+        for f in infer_schema(spark, source, group):
+            nested = isinstance(f.dataType, (T.StructType, T.ArrayType))
+            fields.append(f if nested else T.StructField(f.name, types.get(f.name, f.dataType)))
+        parts.append(stored_event_type(read_events(spark, source, group, T.StructType(fields))))
+    return parts
 
 
 def load_manifest(spark: SparkSession, source: str, target: str, days: Sequence[date]) -> DataFrame:
@@ -90,23 +116,19 @@ def _fingerprints(df: DataFrame, schema, side: str) -> DataFrame:
 def verify_days(spark: SparkSession, source: str, target: str, days: Sequence[date]) -> DataFrame:
     """Per day: ``source_rows, loaded_rows, missing_rows, extra_rows`` as multisets of rows.
 
-    Both sides are widened to one schema, each row is reduced to a SHA-256 digest
+    Source lines are parsed with the types that their day is stored with, so that days loaded
+    apart compare equal.  Both sides are widened to one schema, each row is reduced to a SHA-256 digest
     of its canonical JSON text, and per-day digests are counted on each side; only
     digests and counts are shuffled, not the rows themselves.
     """
     cal = _calendar(spark, days)
-    src = _source(spark, source, days)
+    parts = _source_as_stored(spark, source, target, days)
     tgt = read_loaded(spark, target, days, reconcile=True)
-    data = [s for s in (
-        src.drop("date", "event_type").schema if src is not None else None,
-        tgt.drop("date", "event_type").schema,
-    ) if s is not None]
-    wide = reconcile(data)
+    wide = reconcile(df.drop("date", "event_type").schema for df in [*parts, tgt])
     t = _fingerprints(tgt, wide, "t")
-    if src is not None:
-        s = _fingerprints(src, wide, "s")
-    else:
-        s = spark.createDataFrame([], "date date, row_key string, s bigint")
+    s = spark.createDataFrame([], "date date, row_key string, s bigint")
+    for part in parts:
+        s = s.union(_fingerprints(part, wide, "s"))
     both = s.join(t, ["date", "row_key"], "full").select(
         "date",
         F.coalesce("s", F.lit(0)).alias("s"),

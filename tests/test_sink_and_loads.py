@@ -214,3 +214,26 @@ def test_a_read_of_one_type_opens_no_other_file(spark, tmp_path):
             file.write(b"damaged")
     assert [r["event_id"] for r in read_loaded(spark, dst, [D1], ["promo/a=1"]).collect()] == [1]
     assert read_loaded(spark, dst, [], ["view"]).count() == 0
+
+
+def test_days_loaded_apart_with_other_types_verify(spark, tmp_path):
+    from eventlake.plans.audits import verify_days
+
+    src, dst = str(tmp_path / "s"), str(tmp_path / "t")
+    write_day(src, D1, ['{"event_id":1,"event_type":"view","value":12.50,"date":"x"}', "oops"])
+    write_day(src, D2, ['{"event_id":2,"event_type":404,"value":"much"}'])
+    write_day(src, D3, ['{"event_id":3,"value":1}'])
+    for day in ("2024-01-01", "2024-01-02"):
+        L.load_day(spark, src, dst, day)
+    got = [tuple(r)[1:] for r in verify_days(spark, src, dst, [D1, D2, D3]).orderBy("date").collect()]
+    assert got == [(2, 2, 0, 0), (1, 1, 0, 0), (1, 0, 1, 0)]
+
+
+def test_a_load_that_left_out_a_field_does_not_verify(spark, tmp_path):
+    from eventlake.plans.audits import verify_days
+
+    src, dst = str(tmp_path / "s"), str(tmp_path / "t")
+    write_day(src, D1, ['{"event_id":1,"event_type":"view","device":"x"}', '{"event_id":2,"event_type":"view"}'])
+    fields = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("event_type", T.StringType())])
+    L.load_day(spark, src, dst, "2024-01-01", fields)
+    assert [tuple(r)[1:] for r in verify_days(spark, src, dst, [D1]).collect()] == [(2, 2, 1, 1)]
