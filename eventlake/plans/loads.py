@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from eventlake.functions.dates import require_day, window_days
 from eventlake.functions.schemas import CORRUPT_COLUMN
 from eventlake.operators.sink import replace_day, write_events
-from eventlake.sources.landing import MissingDaysError, day_statuses, read_events
+from eventlake.sources.landing import MissingDaysError, day_statuses, list_files, read_events, read_files
 from eventlake.sources.loaded import leaf_counts, loaded_days
 
 
@@ -175,11 +175,9 @@ def load_files_one_by_one(spark: SparkSession, source: str, target: str, days: S
     Each file's types are inferred from that file alone (unless ``schema`` is given),
     so leaves collect one small file per load; see ``eventlake.plans.compact``.
     """
-    from eventlake.sources.landing import list_files, normalize_events, json_reader
-
     ok, bad = check_days(spark, source, days)
     files = [r["path"] for r in
              list_files(spark, source, ok).filter(F.col("length") > 0).orderBy("date", "file_path").collect()]
     for path in files:
-        write_events(normalize_events(json_reader(spark, schema).json(path)), target, rebalance=False)
+        write_events(read_files(spark, [path], schema), target, rebalance=False)
     return LoadReport(target=target, loaded=ok, skipped=bad)

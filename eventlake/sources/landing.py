@@ -25,10 +25,12 @@ from pyspark.sql import types as T
 
 from eventlake.functions.dates import day_folder, parse_day
 from eventlake.functions.schemas import CORRUPT_COLUMN, with_corrupt_column
+from eventlake.functions.storage import new_folder
 
 PAYLOAD_DATE = "payload_date"
 FILE_LIST_SCHEMA = "date date, file_path string, path string, length bigint, modified timestamp"
 _FOLDER_DATE_RE = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
+_FILE, _MARK = "__landed_file", "\x01"
 
 
 def day_paths(root: str, days: Sequence[date]) -> list[str]:
@@ -98,54 +100,30 @@ def list_files(spark: SparkSession, root: str, days: Sequence[date] | None = Non
     )
 
 
-def folder_file_sizes(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, list[int] | None]:
-    """Sizes of the data files in each day folder, or None when the folder is absent.
-
-    Uses the cluster's Hadoop file system (the one Spark reads with), so zero-byte
-    files count; Spark's file sources skip them.  Two glob calls on the driver cover
-    the whole day list: one for the day folders, one for their files.  Only file
-    metadata is read.
-    """
-    days = sorted(set(days))
-    out: dict[date, list[int] | None] = {d: None for d in days}
-    if not days:
-        return out
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = days_glob(root, days)
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(conf)
-    by_name = {day_folder(d): d for d in days}
-    for st in fs.globStatus(path) or []:
-        d = by_name.get(str(st.getPath().toString()).rstrip("/").rsplit("/", 1)[-1])
-        if d is not None and st.isDirectory():
-            out[d] = []
-    # Three gateway calls per file: its path, whether it is a file, its length.
-    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern + "/*")) or []:
-        parent, name = str(st.getPath().toString()).rsplit("/", 2)[-2:]
-        d = by_name.get(parent)
-        if d is None or name.startswith(("_", ".")) or not st.isFile():
-            continue
-        if out.get(d) is None:
-            out[d] = []
-        out[d].append(int(st.getLen()))
-    return out
-
-
 def day_statuses(spark: SparkSession, root: str, days: Sequence[date]) -> dict[date, tuple[int, int, str, int]]:
     """Per requested day: ``(n_files, n_nonempty, status, n_bytes)``.
 
     ``status`` is ``'ok'`` when some file of the day has bytes (and so a line),
     ``'empty'`` when the folder holds only zero-byte files (or none) and ``'absent'``
-    when the day has no folder.  Built on the driver from folder listings.
+    when the day has no folder.  Spark lists the files and counts those with bytes.  It
+    skips zero-byte files, so the Hadoop file system tells which folders exist and how many
+    files are in each, with a few calls for each day however many files it has.
     """
+    if not days:
+        return {}
+    files = list_files(spark, root, days).filter("length > 0").groupBy("date")
+    filled = {r["date"]: (r["n"], r["n_bytes"]) for r in
+              files.agg(F.count("*").alias("n"), F.sum("length").alias("n_bytes")).collect()}
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = {}
-    for d, sizes in folder_file_sizes(spark, root, days).items():
-        if sizes is None:
-            out[d] = (0, 0, "absent", 0)
-        else:
-            nonempty = sum(1 for n in sizes if n > 0)
-            out[d] = (len(sizes), nonempty, "ok" if nonempty else "empty", sum(sizes))
+    for day, folder in zip(days, day_paths(root, days)):
+        if not fs.exists(path_of(folder)):
+            out[day] = (0, 0, "absent", 0)
+            continue
+        n_files = len(fs.globStatus(path_of(f"{folder}/[^_.]*")) or [])
+        nonempty, n_bytes = filled.get(day, (0, 0))
+        out[day] = (n_files, nonempty, "ok" if nonempty else "empty", n_bytes)
     return out
 
 
@@ -202,17 +180,47 @@ def infer_schema(spark: SparkSession, root: str, days: Sequence[date]) -> T.Stru
     return json_reader(spark).json(day_paths(root, days)).schema
 
 
+def drops_rest(line: Column) -> Column:
+    """Whether the JSON reader would take a line's first value and drop what stands behind it."""
+    return (n_values(line) != 1) & F.from_json(line, "array<struct<`__probe`: string>>").isNotNull()
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+    """Parse landed files, or all files of day folders, as one data set (see :func:`read_events`).
+
+    The JSON reader takes only the first value of a line.  A text scan therefore looks for
+    lines with more.  Files that have any are read from a copy in the shared folder, where such lines
+    begin with a character that no JSON has, so that the reader keeps them whole as malformed.
+    """
+    raw = json_reader(spark, schema).json(list(paths))
+    text = spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias(_FILE), F.col("value").alias("line"))
+    spoilt = text.filter(drops_rest(F.col("line")))
+    if not spoilt.agg(F.count("*")).first()[0]:
+        return normalize_events(raw)
+    listed = new_folder(spark, "files-with-joined-lines")
+    spoilt.select(_FILE).distinct().write.parquet(listed)
+    files = spark.read.schema(f"{_FILE} string").parquet(listed)
+    copy = new_folder(spark, "marked-lines")
+    line = F.when(drops_rest(F.col("line")), F.concat(F.lit(_MARK), "line")).otherwise(F.col("line"))
+    marked = text.join(files, _FILE, "left_semi").select(folder_date(F.col(_FILE)).alias("date"), line.alias("value"))
+    marked.write.partitionBy("date").text(copy)
+    whole = normalize_events(raw.join(files, raw.metadataColumn("_metadata")["file_path"] == files[_FILE], "left_anti"))
+    copied = normalize_events(json_reader(spark, raw.schema).json(day_paths(copy, landed_days(spark, copy))))
+    unmarked = F.regexp_replace(CORRUPT_COLUMN, f"^{_MARK}", "")
+    return whole.unionByName(copied.withColumn(CORRUPT_COLUMN, unmarked))
+
+
 def read_events(spark: SparkSession, root: str, days: Sequence[date],
                 schema: T.StructType | None = None) -> DataFrame:
     """Parse every file of the given day folders as one data set.
 
     Without ``schema`` the types are inferred over exactly these days (one extra pass);
     with one, fields not declared are dropped and values that do not fit their type
-    become null while the line's text lands in ``_corrupt_record``.  Every folder
+    become null while the line's text lands in ``_corrupt_record``.  A line with anything
+    behind its first JSON value is malformed, and kept whole.  Every folder
     must exist: check days with :func:`day_status` first.
     """
-    raw = json_reader(spark, schema).json(day_paths(root, days))
-    return normalize_events(raw)
+    return read_files(spark, day_paths(root, days), schema)
 
 
 class MissingDaysError(ValueError):
@@ -298,13 +306,18 @@ def read_text_lines(spark: SparkSession, root: str, days: Sequence[date] | None
     return raw.select(folder_date(F.col("_metadata.file_path")).alias("date"), F.col("value").alias("line"))
 
 
+def n_values(line: Column) -> Column:
+    """How many JSON values, separated by commas, a line holds; -1 if it is anything else."""
+    # With another value put behind it, a line that ends in a comma is no list either.
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), line, F.lit(", 0]")), "array<string>")), F.lit(0)) - 1
+
+
 def line_kind(line: Column) -> Column:
     """Classify a raw line as ``'blank'``, ``'object'``, ``'array'`` or ``'malformed'``.
 
     Uses the same JSON parser as the reader: an object parses without error, an
     array parses as objects only.  A malformed line is the one the reader keeps as
-    text in ``_corrupt_record``, or one with more after its first value, of which the
-    reader takes only that value.
+    text in ``_corrupt_record``, also when it begins with a whole value.
     """
     probe_obj = F.from_json(
         line,
@@ -313,11 +326,9 @@ def line_kind(line: Column) -> Column:
     )
     probe_arr = F.from_json(line, "array<struct<`__probe`: string>>")
     first = F.regexp_extract(line, r"^\s*(\S)", 1)
-    # With another value put behind it, a line that holds one value makes a list of two.
-    values = F.size(F.from_json(F.concat(F.lit("["), line, F.lit(", 0]")), "array<string>"))
     return (
         F.when(line.rlike(r"^\s*$"), "blank")
-        .when(F.coalesce(values, F.lit(0)) != 2, "malformed")
+        .when(n_values(line) != 1, "malformed")
         .when((first == "{") & probe_obj.getField(CORRUPT_COLUMN).isNull() & probe_obj.isNotNull(), "object")
         .when((first == "[") & probe_arr.isNotNull(), "array")
         .otherwise("malformed")

@@ -141,3 +141,25 @@ def test_lines_with_more_than_one_value_are_malformed(spark):
     table = spark.createDataFrame([(line,) for line in [*lines, '{"a":1} ', '[{"a":1}, {"a":2}]']], "line string")
     kinds = [r[0] for r in table.select(line_kind(F.col("line"))).collect()]
     assert kinds == ["malformed"] * len(lines) + ["object", "array"]
+
+
+def test_joined_lines_are_kept_whole(spark, tmp_path):
+    root = str(tmp_path)
+    # Lines made up for the test.
+    joined = ['{"id":1,"v":"a"}{"id":2}', '{"id":1} junk', '{"id":1},{"id":2}', '[{"id":1}] {"id":3}', '{"id":1}}']
+    write_day(root, D1, ['{"id":7,"v":12.50}', *joined, '{bad', '', '[{"id":8},{"id":9}]'], "part-00000.json")
+    write_day(root, D1, ['{"id":10,"v":12.50}'], "part-00001.json")
+    write_day(root, D2, ['{"id":11}'])
+    rows = read_events(spark, root, [D1, D2]).select("id", "v", "date", "_corrupt_record").collect()
+    assert sorted(r["_corrupt_record"] for r in rows if r["id"] is None) == sorted([*joined, "{bad"])
+    assert sorted(tuple(r)[:3] for r in rows if r["id"] is not None and r["_corrupt_record"] is None) == [
+        (7, "12.50", D1), (8, None, D1), (9, None, D1), (10, "12.50", D1), (11, None, D2)]
+    assert len(rows) == 11
+
+
+def test_hidden_files_and_folders_do_not_make_a_day(spark, tmp_path):
+    root = str(tmp_path)
+    write_day(root, D1, ['{"id":1}'], "_temporary.json")
+    write_day(root, D2, ['{"id":1}'])
+    write_day(root, D2, [], "part-00001.json")
+    assert day_statuses(spark, root, [D1, D2]) == {D1: (0, 0, "empty", 0), D2: (2, 1, "ok", 9)}
