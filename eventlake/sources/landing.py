@@ -223,6 +223,34 @@ def read_events(spark: SparkSession, root: str, days: Sequence[date],
     return read_files(spark, day_paths(root, days), schema)
 
 
+def line_events(line: Column, schema: T.StructType) -> Column:
+    """The rows that a landed line gives, as a list of structs of ``schema`` (see :func:`read_events`).
+
+    For text that doesn't come through the JSON reader.  Unlike that reader it writes a
+    fraction that is kept as text without closing zeros, ``12.50`` as ``12.5``.
+    """
+    full = with_corrupt_column(schema)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+
+    def kept(corrupt: Column, event: Column | None = None) -> Column:
+        fields = [F.lit(None).cast(f.dataType) if event is None else event[f.name] for f in full if f.name != CORRUPT_COLUMN]
+        names = [f.name for f in full if f.name != CORRUPT_COLUMN]
+        return F.struct(*(field.alias(name) for field, name in zip(fields, names)), corrupt.alias(CORRUPT_COLUMN))
+
+    def parsed(text: Column) -> Column:
+        return F.from_json(text, full, options)
+
+    # One value that doesn't fit marks all rows of an array.
+    elements = F.transform(F.from_json(line, "array<string>"), parsed)
+    misfit = F.when(F.exists(elements, lambda event: event[CORRUPT_COLUMN].isNotNull()), line)
+    kind = line_kind(line)
+    return (
+        F.when(kind == "malformed", F.array(kept(line)))
+        .when(kind == "object", F.array(parsed(line)))
+        .when(kind == "array", F.transform(elements, lambda event: kept(misfit, event)))
+    )
+
+
 class MissingDaysError(ValueError):
     """Raised before any work when requested days have no folder or no lines."""
 
@@ -330,6 +358,6 @@ def line_kind(line: Column) -> Column:
         F.when(line.rlike(r"^\s*$"), "blank")
         .when(n_values(line) != 1, "malformed")
         .when((first == "{") & probe_obj.getField(CORRUPT_COLUMN).isNull() & probe_obj.isNotNull(), "object")
-        .when((first == "[") & probe_arr.isNotNull(), "array")
+        .when((first == "[") & F.forall(probe_arr, Column.isNotNull), "array")
         .otherwise("malformed")
     )

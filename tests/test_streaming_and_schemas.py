@@ -112,3 +112,22 @@ def test_a_repeated_batch_adds_nothing(spark, tmp_path):
     for _ in range(2):
         LS.publish_batch(batch, target, f"{target}/_batches/0")
     assert sorted(tuple(r) for r in spark.read.parquet(target).select("event_id", "event_type").collect()) == [(1, "view"), (2, "a b/c")]
+
+
+def test_streamed_lines_give_the_rows_of_a_batch_read(spark, tmp_path):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from eventlake.sources.landing import line_events, read_events, read_text_lines
+
+    # Lines made up for the test, some of them malformed.
+    lines = ['{"id":1,"event_type":"view","tags":["a",null]}', '{"id":"x","event_type":"view"}', '{"id":2}{"id":3}', '{bad', '', '  ',
+             '[{"id":4,"event_type":404},{"id":"y","event_type":"click"}]', '[]', '[1,2]', '{}', '"text"', 'null', '[{"id":5}] {"id":6}',
+             '{"id":7,"tags":"no list"}', '{"id":8,"event_type":{"a":[1,"b"]}}', '{"id":9.5}', '[{"id":1},null]', '{"id":null,"event_type":""}']
+    write_day(str(tmp_path), D1, lines)
+    schema = T.StructType.fromDDL("id long, event_type string, tags array<string>")
+    columns = ["id", "event_type", "tags", "_corrupt_record"]
+    batch = read_events(spark, str(tmp_path), [D1], schema).select(*columns)
+    single = read_text_lines(spark, str(tmp_path), [D1]).select(F.inline(line_events(F.col("line"), schema))).select(*columns)
+    assert Counter(map(str, single.collect())) == Counter(map(str, batch.collect()))
