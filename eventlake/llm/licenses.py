@@ -1,6 +1,7 @@
 """Licence statements in documents, recognised sentence by sentence.
 
-Each sentence of a text is brought to a plain form and looked up among the sentences of known licences.
+Texts are brought to a plain form and searched for the sentences of known licences. Such a sentence may begin
+and end where one of the text does, or where a line does, as headings and copyright lines often have no end mark.
 The identifiers of those found, in the order of the text, are then held against the licence
 rules: a rule applies if its sentences occur in its order. Other sentences may stand between them.
 
@@ -28,6 +29,15 @@ RULES = [
         ],
     ),
     ("Apache-2.0", ["Licensed under the Apache License, Version 2.0."]),
+    (
+        "Apache-2.0",
+        [
+            'Licensed under the Apache License, Version 2.0 (the "License");',
+            "you may not use this file except in compliance with the License.",
+            "You may obtain a copy of the License at",
+            "http://www.apache.org/licenses/LICENSE-2.0",
+        ],
+    ),
     (
         "Apache-2.0",
         [
@@ -87,9 +97,13 @@ PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 SENTENCE_END = r"(?<=[.:;!?])\s+|\n[^\p{L}\p{N}\n]*\n"
 
 
-def plain(sentence: Column) -> Column:
-    """A sentence in lower case, with one space for all that isn't a letter or a number."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def plain(text: Column) -> Column:
+    """A text in lower case, with one space for all that isn't a letter or a number.
+
+    Its lines stay apart, and there is an empty line after each sentence.
+    """
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "\n\n"), r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.regexp_replace(words, " ?\n ?", "\n"))
 
 
 def licence_statements(documents: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
@@ -103,21 +117,28 @@ def licence_statements(documents: DataFrame, rules: list[tuple[str, list[str]]]
     """
     spark = documents.sparkSession
     # Rules go through the same splitting as texts, as one sentence of theirs may hold several.
-    listed = spark.createDataFrame([(i, name, " ".join(lines)) for i, (name, lines) in enumerate(rules)], "rule int, licence string, text string")
-    split = listed.select("rule", "licence", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "sentence"))
-    split = split.select("rule", "licence", "at", plain(F.col("sentence")).alias("sentence")).where("sentence != ''").orderBy("rule", "at").collect()
+    listed = spark.createDataFrame([(i, "\n\n".join(lines)) for i, (_, lines) in enumerate(rules)], "rule int, text string")
+    split = listed.select("rule", F.posexplode(F.split(plain(F.col("text")), "\n\n+")).alias("at", "sentence"))
+    split = split.select("rule", "at", F.replace("sentence", F.lit("\n"), F.lit(" ")).alias("sentence")).where("sentence != ''").orderBy("rule", "at").collect()
     ids: dict[str, int] = {}
     patterns: dict[int, str] = {}
     for row in split:
         number = ids.setdefault(row["sentence"], len(ids))
-        patterns[row["rule"]] = patterns.get(row["rule"], " ") + rf"{number} (\d+ )*"
+        patterns[row["rule"]] = patterns.get(row["rule"], "^") + f"(?>.*? {number} )"
     known = spark.createDataFrame([(number, sentence) for sentence, number in ids.items()], "sentence_id int, sentence string")
 
-    sentences = documents.select("doc_id", F.posexplode(F.split(text_of(documents), SENTENCE_END)).alias("at", "sentence"))
-    sentences = sentences.select("doc_id", "at", plain(F.col("sentence")).alias("sentence"))
-    found = sentences.join(F.broadcast(known), "sentence").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "sentence_id"))).alias("found"))
+    # The longest known sentence from the start of each line, which may go on over line ends but not over an empty line.
+    longest_first = sorted(ids, key=len, reverse=True)
+    search = "(?m)^(?=(" + "|".join(sentence.replace(" ", "[ \n]") for sentence in longest_first) + ")$)"
+    runs = documents.select("doc_id", F.posexplode(F.regexp_extract_all(plain(text_of(documents)), F.lit(search))).alias("at", "run"))
+    # Shorter ones from the same start end with one of its lines.
+    lines = F.split("run", "\n")
+    starts = F.transform(F.sequence(F.lit(1), F.size(lines)), lambda n: F.array_join(F.slice(lines, 1, n), " "))
+    sentences = runs.select("doc_id", "at", F.posexplode(starts).alias("line_ends", "sentence"))
+    found = sentences.join(F.broadcast(known), "sentence").groupBy("doc_id")
+    found = found.agg(F.sort_array(F.collect_list(F.struct("at", "line_ends", "sentence_id"))).alias("found"))
     found = found.select("doc_id", F.col("found.sentence_id").alias("sentence_ids"))
-    sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
+    sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     stated = F.array(*(F.when(sequence.rlike(pattern), F.lit(rules[i][0])) for i, pattern in patterns.items()))
     found = found.withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(stated))))
     for part, whole in PART_OF.items():

@@ -192,6 +192,30 @@ def test_licences(spark):
     assert rows == {0: ["MIT"], 1: [], 2: [], 3: [], 4: [], 5: ["CC-BY-4.0", "LicenseRef-all-rights-reserved"]}
 
 
+def test_licences_between_lines_without_end_marks(spark):
+    apache = """Copyright 2020 The Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+{}
+Unless required by applicable law or agreed to in writing, software"""
+    url = "http://www.apache.org/licenses/LICENSE-2.0"
+    texts = [
+        "Copyright 2020 The Authors\nReleased under the MIT License.",
+        "A heading\nReleased under\nthe MIT License\nMore text",
+        "It was never Released under the MIT License.",
+        "Released under\n\nthe MIT License.",
+        apache.format(f"\n    {url}\n"),
+        "\n".join(f"# {line}" for line in apache.format(f"\n    {url}\n").split("\n")),
+        apache.format(url),
+        apache.replace("\n{}", " {}").format(url),
+        apache.format("\n    http://www.example.org\n"),
+    ]
+    rows = {r["doc_id"]: r["licences"] for r in licence_statements(table(spark, texts)).collect()}
+    assert rows == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: ["Apache-2.0"], 5: ["Apache-2.0"], 6: ["Apache-2.0"], 7: ["Apache-2.0"], 8: []}
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
