@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines of documents that repeat an earlier line, at most one character apart."""
+    """Lines of documents that repeat an earlier line, at most one character apart, or three in lines of 40 or more."""
     return repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"))
 
 

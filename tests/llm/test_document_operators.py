@@ -182,6 +182,26 @@ def test_repeated_lines(spark, most):
     assert {tuple(r) for r in repeated_lines(table(spark, texts), most).collect()} == expected
 
 
+def test_repeated_long_lines(spark):
+    pick = random.Random(5)
+    lines = ["".join(pick.choice("abcdé ") for _ in range(n)).strip().ljust(n, "x") for n in [*range(34, 48), 63, 64, 65, 127, 130, 300]]
+    for line in lines[:]:
+        for edits_made in (1, 2, 3, 3, 4):
+            near = line
+            for _ in range(edits_made):
+                at = pick.randint(0, len(near) - 1)
+                near = near[:at] + pick.choice(["", "z", "zy"]) + near[at + pick.randint(0, 1) :]
+            lines.append(near.strip())
+    pick.shuffle(lines)
+    firsts = {line: i for i, line in reversed(list(enumerate(lines)))}
+    expected = set()
+    for i, line in enumerate(lines):
+        near = [j for other, j in firsts.items() if j < firsts[line] and edits(line, other) <= (3 if min(len(line), len(other)) >= 40 else 1)]
+        if near or firsts[line] < i:
+            expected.add((i, min(near, default=firsts[line])))
+    assert {(r["doc_id"], r["first_doc_id"]) for r in repeated_lines(table(spark, lines)).collect()} == expected
+
+
 def test_licences(spark):
     notice = """# Redistribution and use in source and binary forms, with or without
 # modification, are permitted provided that the following conditions are met:
