@@ -112,25 +112,33 @@ def embedding_groups(
     Vectors pass about ``passed`` filters each, and about ``shared`` vectors pass each filter, so that
     few pairs are missed; no pair below ``least_cosine`` is ever linked. Equal vectors are compared
     as one. Filters that more than ``tile`` vectors pass are cut into tiles, and each pair of tiles is a
-    group of its own. A vector that is null or zero, has null or non-finite components, or is not as long as the
-    longest links with nothing. Other columns are ignored, and no rows give no rows.
+    group of its own. Only vectors of the same length are compared, and each length has its own filters. A vector
+    that is null or zero or has null or non-finite components links with nothing. Other columns are ignored, and
+    no rows give no rows.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(numbers, lambda x: x != 0)
     vectors = embeddings.select(F.col("vec_id").cast("long"), F.when(usable, numbers).alias("vector"))
-    size = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-    vectors = vectors.withColumn("vector", F.when(F.size("vector") == size, F.col("vector")))
     distinct = vectors.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = settle(distinct, "distinct-vectors")
-    count = distinct.count()
-    if not count:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    filters = embeddings.sparkSession.sparkContext.broadcast(CapFilters(size, count, passed, shared, seed))
+    counts = distinct.groupBy(F.size("vector")).count().where("count > 1").orderBy("count").collect()
+    # For each length its filters, and the number of the first of them.
+    by_size, first = {}, 0
+    for size, count in counts:
+        by_size[size] = (CapFilters(size, count, passed, shared, seed), first)
+        first += len(by_size[size][0].first) * len(by_size[size][0].second)
+    filters = embeddings.sparkSession.sparkContext.broadcast(by_size)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = rows_of(batch["vector"])
-            found = filters.value.passed(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+            sizes = np.diff(batch["vector"].offsets.to_numpy())
+            found = [np.empty(0, np.int64)] * len(sizes)
+            for size in filters.value.keys() & set(sizes.tolist()):
+                caps, first = filters.value[size]
+                rows = np.flatnonzero(sizes == size)
+                vectors = rows_of(batch["vector"].take(pa.array(rows)))
+                for row, numbers in zip(rows, caps.passed(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)), strict=True):
+                    found[row] = numbers + first
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], ["node", "copies", "vector", "passed"])
 
     schema = "node long, copies long, vector array<double>, passed array<long>"

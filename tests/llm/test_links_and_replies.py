@@ -41,6 +41,15 @@ def test_embeddings(spark):
     assert embedding_groups(table.where("false")).count() == 0
 
 
+def test_embeddings_of_several_lengths(spark):
+    pick = np.random.default_rng(3)
+    short, long = pick.standard_normal(24).tolist(), pick.standard_normal(32).tolist()
+    vectors = [short, [2 * x for x in short], long, [3 * x for x in long], pick.standard_normal(100).tolist()]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows = sorted(embedding_groups(table, passed=60).collect())
+    assert [(r["n_links"], r["component_id"]) for r in rows] == [(1, 0), (1, 0), (1, 2), (1, 2), (0, 4)]
+
+
 def test_replies(spark):
     # Chat turns made up for the test.
     rows = [
