@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.byte_pairs import decode_documents, encode_documents
+from eventlake.llm.collocations import collocations
 from eventlake.llm.embedding_dedup import embedding_groups
 from eventlake.llm.exact_dedup import exact_duplicates
+from eventlake.llm.language import language_model, text_languages
 from eventlake.llm.licenses import licence_statements
 from eventlake.llm.line_dedup import repeated_lines
 from eventlake.llm.packing import packed_sequences
@@ -71,3 +73,16 @@ def near_embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """The licences that each document states."""
     return licence_statements(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main language of each document. A quarter of the documents is held out: nothing is learned from them."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = text_languages(documents, language_model(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language that stand out most."""
+    return collocations(spark.read.parquet(f"{tables}/documents.parquet"))
