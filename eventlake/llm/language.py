@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from eventlake.llm.shared import small_batches, text_of
 
 #: Words, and what stands between them.
 PARTS = re.compile(r"[^\W\d_]+|[\W\d_]+")
-LETTER = re.compile(r"[^\W\d_]")
+WORD = re.compile(r"[^\W\d_]+")
 
 #: First and last code point of the letters of each script.
 SCRIPT_RANGES = {
@@ -54,23 +53,38 @@ LOWEST = -8.0
 #: Words whose scores a task remembers; it starts anew with the next text beyond that.
 REMEMBERED = 200_000
 
+MIX = np.uint64(0x9E3779B97F4A7C15)
 SPAN = "struct<start: int, end: int, lang: string>"
 
 
-def script_of(word: str) -> int:
-    """The number of the script that most letters of a word are in."""
-    found = Counter()
-    for letter, n in Counter(word).items():
-        code = ord(letter)
-        inside = (name for name, ranges in SCRIPT_RANGES.items() if any(first <= code <= last for first, last in ranges))
-        found[next(inside, "other")] += n
-    return SCRIPTS.index(found.most_common(1)[0][0])
-
-
-def sequence_buckets(word: str, buckets: int) -> list[int]:
-    """The bucket of each sequence of two to four characters of a word, its ends included."""
-    text = f"<{word.lower()}>"
-    return [xxhash.xxh3_64_intdigest(text[i : i + n]) % buckets for n in (2, 3, 4) for i in range(len(text) - n + 1)]
+def letter_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, whether it is a letter, and the number of its script."""
+    letters = np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
+    scripts = np.full(0x110000, SCRIPTS.index("other"), np.uint8)
+    for name, ranges in SCRIPT_RANGES.items():
+        for first, last in ranges:
+            scripts[first : last + 1] = SCRIPTS.index(name)
+    return letters, scripts
+
+
+class WordShapes:
+    """What is counted in each of some words: sequences of characters, letters and the script."""
+
+    def __init__(self, words: list[str], tables: tuple[np.ndarray, np.ndarray], buckets: int):
+        codes = np.frombuffer("".join(f"<{word}>" for word in words).lower().encode("utf-32-le"), np.uint32)
+        begins = codes == ord("<")
+        number = begins.cumsum() - 1
+        found, hashes = [], codes.astype(np.uint64)
+        for n in (2, 3, 4):
+            hashes = (hashes[:-1] * MIX) ^ codes[n - 1 :]
+            inside = number[: len(hashes)] == number[n - 1 :]
+            found.append((number[: len(hashes)][inside], ((hashes[inside] * MIX) >> np.uint64(33)) % np.uint64(buckets)))
+        #: The word and the bucket of each sequence of two to four characters, the ends of the word included.
+        self.words = np.concatenate([words for words, _ in found])
+        self.buckets = np.concatenate([values for _, values in found]).astype(np.int64)
+        self.letters = np.bincount(number, tables[0][codes], len(words)).astype(np.int64)
+        #: A word's script is that of its first character.
+        self.scripts = tables[1][codes[1:][begins[:-1]]]
 
 
 @dataclass
@@ -96,18 +110,19 @@ def language_model(labelled: DataFrame, most: int = 10_000, buckets: int = 1 <<
     shares = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, int(min(1.0, most / n) * steps))))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(lambda: np.zeros(buckets + len(SCRIPTS), np.int64))
+        counts, tables = defaultdict(lambda: np.zeros(buckets + len(SCRIPTS))), letter_tables()
         for batch in small_batches(batches):
             words = defaultdict(Counter)
             for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
-                words[lang].update(part for part in PARTS.findall(text.as_py()) if part[0].isalpha())
+                words[lang].update(WORD.findall(text.as_py()))
             for lang, found in words.items():
-                for word, n in found.items():
-                    np.add.at(counts[lang], sequence_buckets(word, buckets), n)
-                    counts[lang][buckets + script_of(word)] += n * len(word)
+                if found:
+                    shapes, n = WordShapes(list(found), tables, buckets), np.fromiter(found.values(), np.int64)
+                    counts[lang][:buckets] += np.bincount(shapes.buckets, n[shapes.words], buckets)
+                    counts[lang][buckets:] += np.bincount(shapes.scripts, n * shapes.letters, len(SCRIPTS))
         for lang, found in counts.items():
             used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(found[used])], ["lang", "bucket", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(found[used].astype(np.int64))], ["lang", "bucket", "n"])
 
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < shares[F.col("lang")])
     sums = chosen.mapInArrow(counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -122,48 +137,62 @@ class WordScores(dict):
     """The row that each word met so far has in ``scores`` (one column a language) and ``letters``."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
-        self.scores, self.letters = np.zeros((1024, len(model.languages))), np.zeros(1024, np.int64)
-
-    def __missing__(self, word: str) -> int:
-        self[word] = row = len(self)
-        if row == len(self.letters):
-            self.scores, self.letters = np.concatenate([self.scores] * 2), np.concatenate([self.letters] * 2)
-        self.letters[row] = sum(map(str.isalpha, word))
-        self.scores[row] = self.score(word) if self.letters[row] else 0
-        return row
-
-    def score(self, word: str) -> np.ndarray:
-        """The log probability of each language for a word, all languages being equally frequent."""
-        able = self.model.scripts[script_of(word)]
-        total = self.model.sequences[sequence_buckets(word, len(self.model.sequences))].sum(axis=0)
-        if able.any():
-            total = np.where(able, total, -np.inf)
-        total -= total.max()
-        return np.maximum(total - np.log(np.exp(total).sum()), LOWEST)
+        self.model, self.tables = model, letter_tables()
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.scores, self.letters = np.zeros((0, len(self.model.languages))), np.zeros(0, np.int64)
+
+    def learn(self, words: set[str]) -> None:
+        """Score those of ``words`` that are new: the log probability of each language, all being equally frequent."""
+        if len(self) > REMEMBERED:
+            self.forget()
+        new = list(words - self.keys())
+        if not new:
+            return
+        shapes = WordShapes(new, self.tables, len(self.model.sequences))
+        scores = np.stack([np.bincount(shapes.words, column[shapes.buckets], len(new)) for column in self.model.sequences.T], axis=1)
+        able = self.model.scripts[shapes.scripts]
+        scores[~able & able.any(axis=1, keepdims=True)] = -np.inf
+        scores -= scores.max(axis=1, keepdims=True)
+        scores = np.maximum(scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), LOWEST)
+        scores[shapes.letters == 0] = 0
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        self.scores, self.letters = np.concatenate([self.scores, scores]), np.concatenate([self.letters, shapes.letters])
 
 
 def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each row for which the sum of scores, less ``penalty`` for each switch, is largest.
 
-    ``scores`` has a column for each label. One label for all is best if no stretch gains more than
-    one penalty by having other labels; most texts end there.
+    ``scores`` has a column for each label. Most texts have one label throughout. Others can only pay in
+    stretches where they gain more than the switches cost, so the search is confined to those.
     """
-    single = scores.sum(axis=0).argmax()
-    others = scores.copy()
-    others[:, single] = -np.inf
-    gains = np.concatenate([[0], np.maximum(others.max(axis=1) - scores[:, single], -1e9).cumsum()])
-    if (gains - np.minimum.accumulate(gains)).max() <= penalty:
-        return np.full(len(scores), single)
+    n, single = len(scores), int(scores.sum(axis=0).argmax())
+    labels, others = np.full(n, single), scores.copy()
+    others[:, single] = -1e9
+    gains = (others.max(axis=1) - scores[:, single]).cumsum()
+    # What other labels gain up to each row, from wherever it is best. From the first row on, they need one switch less.
+    gained = gains - np.minimum.accumulate(np.minimum(gains, -penalty))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gained > 0, [False]])))
+    for start, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        if gained[start:end].max() > 2 * penalty or (end == n and gained[-1] > penalty):
+            labels[start:end] = best_path(scores[start:end], penalty, single if start else None, single if end < n else None)
+    return labels
+
+
+def best_path(scores: np.ndarray, penalty: float, label_before: int | None, label_behind: int | None) -> np.ndarray:
+    """The best labels of neighbouring rows between two labels that are given, by the Viterbi algorithm."""
+    every = np.arange(scores.shape[1])
     before = np.empty(scores.shape, np.int64)
-    stay, total = np.arange(scores.shape[1]), scores[0]
+    total = scores[0] - (0 if label_before is None else penalty * (every != label_before))
     for i in range(1, len(scores)):
         best = total.argmax()
         switched = total[best] - penalty
-        before[i] = np.where(total < switched, best, stay)
+        before[i] = np.where(total < switched, best, every)
         total = np.maximum(total, switched) + scores[i]
     labels = np.empty(len(scores), np.int64)
-    labels[-1] = total.argmax()
+    labels[-1] = (total - (0 if label_behind is None else penalty * (every != label_behind))).argmax()
     for i in range(len(scores) - 1, 0, -1):
         labels[i - 1] = before[i, labels[i]]
     return labels
@@ -180,9 +209,7 @@ def text_languages(documents: DataFrame, model: LanguageModel, penalty: float =
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def labelled(text: str, words: WordScores) -> tuple[str, float, list[dict]]:
-        parts = PARTS.findall(text) if words.model.languages else []
-        first = 0 if LETTER.match(text) else 1
+    def labelled(parts: list[str], first: int, words: WordScores) -> tuple[str, float, list[dict]]:
         rows = np.fromiter(map(words.__getitem__, parts[first::2]), np.int64)
         letters = words.letters[rows]
         if not letters.any():
@@ -208,11 +235,10 @@ def text_languages(documents: DataFrame, model: LanguageModel, penalty: float =
         words = WordScores(shared.value)
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
         for batch in small_batches(batches):
-            found = []
-            for text in batch["text"]:
-                if len(words) > REMEMBERED:
-                    words = WordScores(shared.value)
-                found.append(labelled(text.as_py(), words))
+            texts = [text.as_py() if shared.value.languages else "" for text in batch["text"]]
+            parts = [(PARTS.findall(text), 0 if WORD.match(text) else 1) for text in texts]
+            words.learn(set().union(*(found[first::2] for found, first in parts)))
+            found = [labelled(*text, words) for text in parts]
             langs, scores, spans = zip(*found)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))],
