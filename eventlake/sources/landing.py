@@ -337,7 +337,7 @@ def read_text_lines(spark: SparkSession, root: str, days: Sequence[date] | None
 def n_values(line: Column) -> Column:
     """How many JSON values, separated by commas, a line holds; -1 if it is anything else."""
     # With another value put behind it, a line that ends in a comma is no list either.
-    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), line, F.lit(", 0]")), "array<string>")), F.lit(0)) - 1
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit(", 0]"))), F.lit(0)) - 1
 
 
 def line_kind(line: Column) -> Column:

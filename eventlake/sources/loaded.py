@@ -51,8 +51,7 @@ def _full_schema(data: T.StructType) -> T.StructType:
 
 def leaf_folders(spark: SparkSession, target: str, days: Sequence[date] | None, event_types: Sequence[str]) -> list[str]:
     """The stored folders of the given types, of ``days`` or all, from a listing."""
-    value = decoded_path(F.regexp_replace("leaf", "^event_type=", ""))
-    found = leaf_files(spark, target, days).filter(value.isin(list(event_types))).select("date", "leaf").distinct()
+    found = leaf_files(spark, target, days).filter(leaf_value(F.col("leaf")).isin(list(event_types))).select("date", "leaf").distinct()
     return sorted(f"{target.rstrip('/')}/{day_folder(r['date'])}/{r['leaf']}" for r in found.collect())
 
 
@@ -154,6 +153,12 @@ def leaf_name(path: Column) -> Column:
     return F.regexp_extract(path, _LEAF_RE, 1)
 
 
+def leaf_value(leaf: Column) -> Column:
+    """The event type that a leaf folder's name stands for; null for the default folder."""
+    value = decoded_path(F.regexp_replace(leaf, "^event_type=", ""))
+    return F.when(value != "__HIVE_DEFAULT_PARTITION__", value)
+
+
 def leaf_files(spark: SparkSession, target: str, days: Sequence[date] | None = None) -> DataFrame:
     """One row per data file of the table: ``date, leaf, path, length``.
 
