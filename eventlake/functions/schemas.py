@@ -10,6 +10,7 @@ fields, and anything else falls back to text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -147,3 +148,45 @@ def conform(df: DataFrame, target: T.StructType, keep: Iterable[str] = ()) -> Da
 def schema_rows(schema: T.StructType) -> list[tuple[str, str]]:
     """(column name, type name) for each top-level field."""
     return [(f.name, type_name(f.dataType)) for f in schema.fields]
+
+
+_SCALAR = re.compile(r"([A-Z_]+)(?:\((\d+),(\d+)\))?")
+_NAME = re.compile(r"`((?:[^`]|``)*)`: |([^`:]*): ")
+
+
+def _read_type(text: str, at: int, quote: bool) -> tuple[str | list[tuple[str, str]] | None, int]:
+    """The type that begins at a place of ``text``, and the place behind it."""
+    if text.startswith("OBJECT<", at):
+        at, fields = at + 7, []
+        while text[at] != ">":
+            name = _NAME.match(text, at)
+            kind, at = _read_type(text, name.end(), quote)
+            fields.append((name[2] if name[1] is None else name[1].replace("``", "`"), kind))
+            at += 2 * text.startswith(", ", at)
+        return [(name, _written(kind, quote)) for name, kind in fields if kind], at + 1
+    if text.startswith("ARRAY<", at):
+        kind, at = _read_type(text, at + 6, quote)
+        return (f"array<{_written(kind, quote)}>" if kind else None), at + 1
+    scalar = _SCALAR.match(text, at)
+    if scalar[1] == "DECIMAL":
+        kind = f"decimal({scalar[2]},0)" if scalar[3] == "0" and int(scalar[2]) > 18 else "double"
+    else:
+        kind = {"VOID": "string", "VARIANT": "string"}.get(scalar[1], scalar[1].lower())
+    return kind, scalar.end()
+
+
+def _written(kind: str | list[tuple[str, str]], quote: bool) -> str:
+    if isinstance(kind, str):
+        return kind
+    return "struct<" + ",".join((f"`{name.replace('`', '``')}`" if quote else name) + f":{inner}" for name, inner in kind) + ">"
+
+
+def column_types(variant_schema: str | None, quote: bool = False) -> list[tuple[str, str]]:
+    """(column, type) for each field of objects whose merged schema is given as Spark writes it for variants.
+
+    Types are those that JSON inference gives: fractions are ``double``, whole numbers wider than 64 bits
+    ``decimal(p,0)``, fields that are always null or of mixed kinds ``string``; always-empty objects are left out.
+    With ``quote`` the names inside types are quoted, so that Spark can parse them.
+    """
+    columns = _read_type(variant_schema, 0, quote)[0] if variant_schema else []
+    return columns if isinstance(columns, list) else []

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.dates import day_folder, parse_day
-from eventlake.functions.schemas import CORRUPT_COLUMN, with_corrupt_column
+from eventlake.functions.schemas import CORRUPT_COLUMN, column_types, with_corrupt_column
 from eventlake.functions.storage import new_folder
 
 PAYLOAD_DATE = "payload_date"
@@ -175,9 +175,34 @@ def json_reader(spark: SparkSession, schema: T.StructType | None = None):
     return reader
 
 
+def object_schemas(lines: DataFrame, *keys: str) -> DataFrame:
+    """The merged schema of all JSON objects in ``lines``, alone or in an array, per group of ``keys``.
+
+    One pass, combined in each task first.  ``schema`` is as Spark writes it for variants (see
+    :func:`eventlake.functions.schemas.column_types`); ``n_objects`` and ``n_malformed`` count objects and lines
+    that are no events.  Objects that repeat a key don't count for the schema.
+    """
+    kind = line_kind(F.col("line"))
+    elements = F.when(kind == "array", F.from_json("line", "array<string>")).when(kind == "object", F.array("line"))
+    # A fraction of zeros would pass for a whole number.
+    fraction = F.regexp_replace("object", r"([:,\[]\s*-?[0-9]+)\.0+(?![0-9])", "$1.5")
+    return lines.select(*keys, kind.alias("kind"), F.explode_outer(elements).alias("object")).groupBy(*keys).agg(
+        F.schema_of_variant_agg(F.try_parse_json(fraction)).alias("schema"), F.count_if(F.col("kind") == "malformed").alias("n_malformed"),
+        F.count_if(F.col("object").isNotNull()).alias("n_objects"))
+
+
+def inferred_schema(lines: DataFrame) -> T.StructType:
+    """Columns and types of the given lines, with the column for malformed ones if there are any."""
+    found = object_schemas(lines).first()
+    fields = [T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in column_types(found["schema"], quote=True)]
+    if found["n_malformed"]:
+        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
+    return T.StructType(sorted(fields, key=lambda f: f.name))
+
+
 def infer_schema(spark: SparkSession, root: str, days: Sequence[date]) -> T.StructType:
-    """The top-level columns and types JSON inference gives for the lines of ``days``."""
-    return json_reader(spark).json(day_paths(root, days)).schema
+    """The top-level columns and types that the JSON objects of ``days`` imply."""
+    return inferred_schema(read_text_lines(spark, root, days))
 
 
 def drops_rest(line: Column) -> Column:
@@ -197,6 +222,8 @@ def read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType |
     spoilt = text.filter(drops_rest(F.col("line")))
     if not spoilt.agg(F.count("*")).first()[0]:
         return normalize_events(raw)
+    if schema is None:
+        raw = json_reader(spark, inferred_schema(text)).json(list(paths))
     listed = new_folder(spark, "files-with-joined-lines")
     spoilt.select(_FILE).distinct().write.parquet(listed)
     files = spark.read.schema(f"{_FILE} string").parquet(listed)

@@ -149,12 +149,13 @@ def test_joined_lines_are_kept_whole(spark, tmp_path):
     joined = ['{"id":1,"v":"a"}{"id":2}', '{"id":1} junk', '{"id":1},{"id":2}', '[{"id":1}] {"id":3}', '{"id":1}}']
     write_day(root, D1, ['{"id":7,"v":12.50}', *joined, '{bad', '', '[{"id":8},{"id":9}]'], "part-00000.json")
     write_day(root, D1, ['{"id":10,"v":12.50}'], "part-00001.json")
-    write_day(root, D2, ['{"id":11}'])
+    # A value that is text makes the column one, so that numbers are kept as written.
+    write_day(root, D2, ['{"id":11}', '{"id":12,"v":"b"}'])
     rows = read_events(spark, root, [D1, D2]).select("id", "v", "date", "_corrupt_record").collect()
     assert sorted(r["_corrupt_record"] for r in rows if r["id"] is None) == sorted([*joined, "{bad"])
     assert sorted(tuple(r)[:3] for r in rows if r["id"] is not None and r["_corrupt_record"] is None) == [
-        (7, "12.50", D1), (8, None, D1), (9, None, D1), (10, "12.50", D1), (11, None, D2)]
-    assert len(rows) == 11
+        (7, "12.50", D1), (8, None, D1), (9, None, D1), (10, "12.50", D1), (11, None, D2), (12, "b", D2)]
+    assert len(rows) == 12
 
 
 def test_hidden_files_and_folders_do_not_make_a_day(spark, tmp_path):
@@ -163,3 +164,13 @@ def test_hidden_files_and_folders_do_not_make_a_day(spark, tmp_path):
     write_day(root, D2, ['{"id":1}'])
     write_day(root, D2, [], "part-00001.json")
     assert day_statuses(spark, root, [D1, D2]) == {D1: (0, 0, "empty", 0), D2: (2, 1, "ok", 9)}
+
+
+def test_types_come_from_whole_lines_only(spark, tmp_path):
+    root = str(tmp_path)
+    write_day(root, D1, ['{"a":1,"v":7.00}', '{"b":1}{"c":2}', '[{"a":2,"v":1},{"a":3}]'])
+    assert infer_schema(spark, root, [D1]).simpleString() == "struct<_corrupt_record:string,a:bigint,v:double>"
+    loaded = read_events(spark, root, [D1])
+    assert "b" not in loaded.columns
+    assert sorted((r["a"] or 0, r["v"] or 0.0, r["_corrupt_record"]) for r in loaded.collect()) == [
+        (0, 0.0, '{"b":1}{"c":2}'), (1, 7.0, None), (2, 1.0, None), (3, 0.0, None)]

@@ -1,6 +1,6 @@
 from pyspark.sql import types as T
 
-from eventlake.functions.schemas import declared_schema, reconcile, type_name, widen
+from eventlake.functions.schemas import column_types, declared_schema, reconcile, type_name, widen
 
 
 def test_widen_rules():
@@ -27,3 +27,9 @@ def test_declared_schema_from_pairs(spark):
     s = declared_schema([("geo", "struct<lat:double,lon:double>"), ("user_id", "bigint"), ("tags", "array<string>")])
     assert [(f.name, type_name(f.dataType)) for f in s.fields] == [
         ("geo", "struct<lat:double,lon:double>"), ("user_id", "bigint"), ("tags", "array<string>")]
+
+
+def test_columns_of_merged_object_schemas():
+    text = "OBJECT<A: VOID, `b c`: ARRAY<OBJECT<x: DECIMAL(3,1), `y:`: OBJECT<>>>, d: DECIMAL(21,0), e: ARRAY<VOID>, f: OBJECT<>, g: VARIANT, h: ARRAY<OBJECT<>>>"
+    assert column_types(text) == [("A", "string"), ("b c", "array<struct<x:double>>"), ("d", "decimal(21,0)"), ("e", "array<string>"), ("g", "string")]
+    assert column_types(None) == column_types("VARIANT") == column_types("OBJECT<>") == []

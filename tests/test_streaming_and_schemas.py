@@ -1,14 +1,17 @@
 """Streaming ingestion across restarts, and per-day schema drift reports."""
 
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landing_days import D1, D2, D3, write_day
 from eventlake.plans.compact import compact_days
 from eventlake.plans.loads import load_day, reload_days
-from eventlake.plans.schema_reports import declared_differences, drift_report, schemas_by_day
+from eventlake.plans.schema_reports import declared_differences, drift_report, producer_drift, schemas_by_day
 from eventlake.sources.loaded import read_loaded
 from eventlake.streaming import landing_stream as LS
+from eventlake.streaming.commit_times import file_lags
 
 SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("event_type", T.StringType()),
                        T.StructField("user_id", T.LongType())])
@@ -131,3 +134,32 @@ def test_streamed_lines_give_the_rows_of_a_batch_read(spark, tmp_path):
     batch = read_events(spark, str(tmp_path), [D1], schema).select(*columns)
     single = read_text_lines(spark, str(tmp_path), [D1]).select(F.inline(line_events(F.col("line"), schema))).select(*columns)
     assert Counter(map(str, single.collect())) == Counter(map(str, batch.collect()))
+
+
+def test_drift_of_each_producer(spark, tmp_path):
+    root = str(tmp_path)
+    write_day(root, D1, ['{"a":1,"b":2}'], "x.json")
+    write_day(root, D1, ['{"a":1}', "no json"], "y.json")
+    write_day(root, D2, ["no json"], "x.json")
+    write_day(root, D2, ['{"a":1.0}'], "y.json")
+    write_day(root, D3, ['[{"a":"t"},{"A":[]}]'], "x.json")
+    names = {"x.json": None, "y.json": "web"}
+    files = spark.createDataFrame([(f"date={day}/{name}", who) for day in (D1, D2, D3) for name, who in names.items()], "file_path string, producer string")
+    assert {tuple(r) for r in producer_drift(spark, root, files).collect()} == {
+        ("web", D2, D1, "a", "type_changed", "bigint", "double"), (None, D3, D1, "a", "type_changed", "bigint", "string"),
+        (None, D3, D1, "b", "removed", "bigint", None), (None, D3, D1, "A", "added", None, "array<string>")}
+
+
+def test_lag_of_streamed_files(spark, tmp_path):
+    root, target, checkpoint = (str(tmp_path / name) for name in ("landing", "target", "checkpoint"))
+    schema = T.StructType([T.StructField("a", T.LongType())])
+    started, landed = datetime.now(UTC).replace(tzinfo=None), datetime(2024, 1, 1)
+    for day, lines in [(D1, ['{"a":1}']), (D2, []), (D3, ['{"a":2}'])]:
+        write_day(root, day, lines)
+        if day != D1:
+            LS.start_landing_load(LS.landing_events(spark, root, schema), target, checkpoint).awaitTermination()
+    files = spark.createDataFrame([(f"date={day}/part-00000.json", landed) for day in (D1, D2, D3, date(2024, 1, 4))], "file_path string, landed_at timestamp_ntz")
+    rows = [tuple(r)[2:] for r in file_lags(spark, checkpoint, files).orderBy("file_path").collect()]
+    assert rows[0] == rows[1] and rows[3] == (None, None)
+    assert started - timedelta(seconds=1) <= rows[0][0] < rows[2][0] <= datetime.now(UTC).replace(tzinfo=None)
+    assert all(lag == (at - landed) // timedelta(milliseconds=1) for at, lag in rows[:3])
