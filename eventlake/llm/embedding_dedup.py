@@ -24,12 +24,28 @@ from eventlake.llm.components import components
 from eventlake.llm.shared import settle, sorted_groups
 
 
+def directions_a_side(count: int, passed: int, shared: int) -> int:
+    """How many directions each half of the code needs for ``count`` vectors."""
+    return max(4, math.ceil(math.sqrt(count * passed / shared)))
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Each row at length 1. Rows are scaled first, so that the squares of very large or small numbers don't matter."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 class CapFilters:
-    """Filters for ``count`` vectors of ``size`` components, each of which passes about ``passed`` of them."""
+    """Filters for ``count`` vectors of ``size`` components, each of which exceeds about ``passed`` of them.
+
+    A vector also passes its best ``best`` filters, so that none is left without. The filters follow from
+    the arguments, which is all that tasks are sent.
+    """
 
-    def __init__(self, size: int, count: int, passed: int, shared: int, seed: int):
+    def __init__(self, size: int, count: int, passed: int, shared: int, seed: int, best: int = 30):
         random = np.random.default_rng(seed)
-        side = max(4, math.ceil(math.sqrt(count * passed / shared)))
+        side = directions_a_side(count, passed, shared)
+        self.best = min(best, side * side)
         self.turn = np.linalg.qr(random.standard_normal((size, size)))[0]
         self.half = (size + 1) // 2
         self.first = self._directions(random, self.half, side)
@@ -60,6 +76,11 @@ class CapFilters:
         for a, b in zip(*self._scores(units), strict=True):
             rows, columns = np.flatnonzero(a >= self.least - b.max()), np.flatnonzero(b >= self.least - a.max())
             i, j = np.nonzero(a[rows][:, None] + b[columns] >= self.least)
+            if len(i) < self.best:
+                # The best sums are among those of the best scores of each side.
+                rows, columns = (np.sort(np.argsort(-scores)[: self.best]) for scores in (a, b))
+                sums = (a[rows][:, None] + b[columns]).ravel()
+                i, j = np.divmod(np.sort(np.argpartition(-sums, self.best - 1)[: self.best]), len(columns))
             found.append(rows[i] * len(b) + columns[j])
         return found
 
@@ -109,8 +130,8 @@ def embedding_groups(
 
     Returns vec_id, n_links (other rows at a cosine of ``least_cosine`` or more), component_id (the
     smallest vec_id that can be reached over such links, its own included) and kept (whether that is its own).
-    Vectors pass about ``passed`` filters each, and about ``shared`` vectors pass each filter, so that
-    few pairs are missed; no pair below ``least_cosine`` is ever linked. Equal vectors are compared
+    Vectors exceed about ``passed`` filters each, and ``shared`` vectors each filter; every vector passes its
+    best 30 at least, so that few pairs are missed in tables of any size. No pair below ``least_cosine`` is ever linked. Equal vectors are compared
     as one. Filters that more than ``tile`` vectors pass are cut into tiles, and each pair of tiles is a
     group of its own. Only vectors of the same length are compared, and each length has its own filters. A vector
     that is null or zero or has null or non-finite components links with nothing. Other columns are ignored, and
@@ -122,22 +143,24 @@ def embedding_groups(
     distinct = vectors.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = settle(distinct, "distinct-vectors")
     counts = distinct.groupBy(F.size("vector")).count().where("count > 1").orderBy("count").collect()
-    # For each length its filters, and the number of the first of them.
+    # For each length how many vectors have it, and the number of its first filter.
     by_size, first = {}, 0
     for size, count in counts:
-        by_size[size] = (CapFilters(size, count, passed, shared, seed), first)
-        first += len(by_size[size][0].first) * len(by_size[size][0].second)
-    filters = embeddings.sparkSession.sparkContext.broadcast(by_size)
+        by_size[size] = (count, first)
+        first += directions_a_side(count, passed, shared) ** 2
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = {}
         for batch in batches:
             sizes = np.diff(batch["vector"].offsets.to_numpy())
             found = [np.empty(0, np.int64)] * len(sizes)
-            for size in filters.value.keys() & set(sizes.tolist()):
-                caps, first = filters.value[size]
+            for size in by_size.keys() & set(sizes.tolist()):
+                count, first = by_size[size]
+                if size not in filters:
+                    filters[size] = CapFilters(size, count, passed, shared, seed)
                 rows = np.flatnonzero(sizes == size)
                 vectors = rows_of(batch["vector"].take(pa.array(rows)))
-                for row, numbers in zip(rows, caps.passed(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)), strict=True):
+                for row, numbers in zip(rows, filters[size].passed(unit_rows(vectors)), strict=True):
                     found[row] = numbers + first
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], ["node", "copies", "vector", "passed"])
 
@@ -152,8 +175,7 @@ def embedding_groups(
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["filter", "one", "two"]):
-            vectors, nodes, copies = rows_of(group["vector"]), group["node"].to_numpy(), group["copies"].to_numpy()
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            vectors, nodes, copies = unit_rows(rows_of(group["vector"])), group["node"].to_numpy(), group["copies"].to_numpy()
             same_tile = group["one"][0] == group["two"][0]
             left = np.arange(len(nodes)) if same_tile else np.flatnonzero(group["own"].to_numpy() == group["one"][0].as_py())
             right = left if same_tile else np.setdiff1d(np.arange(len(nodes)), left)

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 
 from eventlake.llm.components import components
-from eventlake.llm.embedding_dedup import embedding_groups
+from eventlake.llm.embedding_dedup import CapFilters, embedding_groups, unit_rows
 from eventlake.llm.quotations import reply_ordered
 
 
@@ -41,6 +42,23 @@ def test_embeddings(spark):
     assert embedding_groups(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("count", [2_000, 1_000_000, 50_000_000])
+def test_near_vectors_share_a_filter_in_tables_of_any_size(count):
+    pick = np.random.default_rng(4)
+    one, noise = unit_rows(pick.standard_normal((400, 64))), pick.standard_normal((400, 64))
+    noise = unit_rows(noise - (noise * one).sum(axis=1, keepdims=True) * one)
+    other = 0.95 * one + np.sqrt(1 - 0.95**2) * noise
+    filters = CapFilters(64, count, passed=14, shared=16, seed=11)
+    found = [len(np.intersect1d(a, b)) > 0 for a, b in zip(filters.passed(one), filters.passed(other))]
+    assert np.mean(found) >= 0.97
+
+
+def test_very_large_and_small_embeddings(spark):
+    vectors = [[1e200, 2e200, 0.0], [1e-200, 2e-200, 0.0], [1.0, 2.0, 0.0], [1e-310, 0.0, 0.0]]
+    rows = sorted(embedding_groups(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect())
+    assert [(r["n_links"], r["component_id"]) for r in rows] == [(2, 0), (2, 0), (2, 0), (0, 3)]
+
+
 def test_embeddings_of_several_lengths(spark):
     pick = np.random.default_rng(3)
     short, long = pick.standard_normal(24).tolist(), pick.standard_normal(32).tolist()
