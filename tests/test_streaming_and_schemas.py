@@ -163,3 +163,15 @@ def test_lag_of_streamed_files(spark, tmp_path):
     assert rows[0] == rows[1] and rows[3] == (None, None)
     assert started - timedelta(seconds=1) <= rows[0][0] < rows[2][0] <= datetime.now(UTC).replace(tzinfo=None)
     assert all(lag == (at - landed) // timedelta(milliseconds=1) for at, lag in rows[:3])
+
+
+def test_repeated_deliveries_are_dropped_within_the_watermark(spark, tmp_path):
+    live, target, checkpoint = (str(tmp_path / name) for name in ("landing", "target", "checkpoint"))
+    landings = [(D1, "a", 1, [1, 2, None, 2]), (D2, "b", 5, [1, 3, None]), (D1, "c", 20, [4]), (D3, "d", 30, [1, 4])]
+    files = spark.createDataFrame([(f"date={day}/{name}.json", datetime(2024, 1, at)) for day, name, at, _ in landings], "file_path string, landed_at timestamp")
+    for day, name, _, ids in landings:
+        write_day(live, day, [f'{{"event_id":{"null" if i is None else i},"event_type":"x"}}' for i in ids], f"{name}.json")
+        run(spark, live, [lambda ev: LS.start_landing_load(LS.first_deliveries(ev, files), target, checkpoint)])
+    rows = sorted((r["landed_at"].day, r["event_id"] or 0) for r in read_loaded(spark, target).collect())
+    # Event 1 comes again after its id was forgotten.
+    assert rows in ([(1, 0), (1, 1), (1, 2), (5, 0), (5, 3), (20, 4), (30, 1)], [(1, 0), (1, 1), (1, 2), (5, 0), (5, 3), (20, 4), (30, 1), (30, 4)])

@@ -8,13 +8,14 @@ import pytest
 from landing_days import D1, D2, D3, write_day
 
 from eventlake.functions.schemas import declared_schema
-from eventlake.operators.sink import write_events
 from eventlake.plans.clean import clean_events, read_clean
 from eventlake.plans.erase import erase_user
-from eventlake.plans.loads import load_days, load_days_sequentially
+from eventlake.plans.loads import load_days_sequentially
 from eventlake.plans.migrate import unify_types
+from eventlake.plans.named import create_named_table, load_into
 from eventlake.plans.nightly import changed_days, load_changed_days
-from eventlake.sources.loaded import leaf_counts, leaf_files, read_loaded
+from eventlake.sources.landing import MissingDaysError
+from eventlake.sources.loaded import leaf_files, read_loaded
 
 
 def event(number, **fields):
@@ -103,3 +104,24 @@ def test_migration_keeps_values_and_reports_those_that_do_not_fit(spark, tmp_pat
         (2, 6, 2.5, 1.5, None, None, None, None), (3, None, None, None, None, None, "d", None), (4, None, None, None, None, None, None, None)])
     assert contents(spark.read.parquet(misfits), "date", "column_name", "declared_type", "value") == Counter([
         (D2, "user_id", "bigint", "six"), (D2, "user_id", "bigint", "7.5"), (D2, "geo.acc", "double", "far")])
+
+
+def test_named_table_shows_each_load_at_once(spark, tmp_path):
+    root, target = str(tmp_path / "landing"), str(tmp_path / "named")
+    write_day(root, D1, [event(1, value="x"), event(2, value=2, event_type=""), "no json"])
+    write_day(root, D2, [event(3, value=1.5, event_type="a/b", other=1)])
+    fields = [("event_id", "bigint"), ("value", "double"), ("event_type", "string"), ("device", "string")]
+    create_named_table(spark, "events_for_test", target, declared_schema(fields))
+    try:
+        counts = []
+        for day in (D1, D2):
+            load_into(spark, root, "events_for_test", [day])
+            counts.append(spark.table("events_for_test").count())
+        assert counts == [3, 4]
+        rows = contents(spark.table("events_for_test"), "date", "event_type", "event_id", "value", "device")
+        assert rows == Counter([(D1, "view", 1, None, None), (D1, None, 2, 2.0, None), (D1, None, None, None, None), (D2, "a/b", 3, 1.5, None)])
+        assert contents(read_loaded(spark, target), "date", "event_type", "event_id", "value", "device") == rows
+        with pytest.raises(MissingDaysError):
+            load_into(spark, root, "events_for_test", [D1, D3])
+    finally:
+        spark.sql("DROP TABLE events_for_test")
