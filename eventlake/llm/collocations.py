@@ -7,9 +7,9 @@ beginning, the counts of a phrase's first words stand before it, and a longer ph
 right behind it. By ending, the same holds for its last words and for what it is preceded by. Both streams
 are merged on the phrase.
 
-Most windows can't hold a frequent phrase. A table of fixed size, counted first, tells which words and
-pairs are surely too rare, and windows end there. In a corpus with many more pairs than the table has
-slots fewer are told apart, and more windows are sorted; the counts are the same.
+Most windows can't hold a frequent phrase. A table of fixed size, counted first, tells which sequences of
+words are surely too rare, and windows end before them. In a corpus with many more sequences than the
+table has slots fewer are told apart, and more windows are sorted; the counts are the same.
 """
 
 from __future__ import annotations
@@ -60,16 +60,17 @@ def token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[by
             yield lang, tokens, np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
 
 
-def slots(lang: str, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of each word and of each pair of neighbours in the table of counts."""
-    words = hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
-    pairs = (words[:-1] * MIX[1]) ^ hashes[1:]
-    shift = np.uint64(64 - bits)
-    return (words * MIX[0]) >> shift, (pairs * MIX[0]) >> shift
+def slots(lang: str, hashes: np.ndarray, longest: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words: the slot of each sequence of so many in the table of counts, and whether it is in one piece."""
+    is_word = hashes != 0
+    sequences, whole = hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang)), is_word
+    for n in range(1, longest + 1):
+        yield (sequences * MIX[0]) >> np.uint64(64 - bits), whole
+        sequences, whole = (sequences[:-1] * MIX[1]) ^ hashes[n:], whole[:-1] & is_word[n:]
 
 
-def frequent_slots(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """For each slot, whether its words and pairs occur ``least`` times or more altogether.
+def frequent_slots(texts: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
+    """For each slot, whether its sequences of words occur ``least`` times or more altogether.
 
     Each task counts up to ``least``, which is enough to tell, in a table of 2^``bits`` numbers.
     """
@@ -78,10 +79,8 @@ def frequent_slots(texts: DataFrame, least: int, bits: int) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.uint32)
         for lang, _, hashes in token_rows(batches):
-            word, pair = slots(lang, hashes, bits)
-            is_word = hashes != 0
-            np.add.at(counts, word[is_word], np.uint32(1))
-            np.add.at(counts, pair[is_word[:-1] & is_word[1:]], np.uint32(1))
+            for slot, whole in slots(lang, hashes, longest, bits):
+                np.add.at(counts, slot[whole], np.uint32(1))
         rows = np.minimum(counts, least).astype(kind).reshape(-1, min(SLOTS_A_ROW, len(counts)))
         for number in np.flatnonzero(rows.any(axis=1)).tolist():
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([rows[number].tobytes()])], ["number", "counts"])
@@ -107,7 +106,7 @@ def phrase_windows(texts: DataFrame, longest: int, least: int, bits: int) -> Dat
     Each word of a window is followed by a space, so that all windows with the same first words have the
     same beginning.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent_slots(texts, least, bits)))
+    frequent = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent_slots(texts, longest, least, bits)))
 
     def listed(counts: Counter) -> pa.RecordBatch:
         langs, windows = zip(*counts)
@@ -118,14 +117,10 @@ def phrase_windows(texts: DataFrame, longest: int, least: int, bits: int) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_frequent, counts = np.unpackbits(frequent.value).view(bool), Counter()
         for lang, tokens, hashes in token_rows(batches):
-            word, pair = slots(lang, hashes, bits)
-            is_word = hashes != 0
-            begins = is_word & is_frequent[word]
-            goes_on = begins[:-1] & begins[1:] & is_frequent[pair]
-            words = begins.astype(np.int64)
-            for _ in range(longest - 1):
-                words[:-1] = begins[:-1] + goes_on * words[1:]
-            counts[lang, b""] += int((is_word & ~begins).sum())
+            words = np.zeros(len(hashes), np.int64)
+            for n, (slot, whole) in enumerate(slots(lang, hashes, longest, bits)):
+                words[: len(slot)] += whole & is_frequent[slot] & (words[: len(slot)] == n)
+            counts[lang, b""] += int(((hashes != 0) & (words == 0)).sum())
             alone = np.flatnonzero(words == 1)
             _, first, n = np.unique(hashes[alone], return_index=True, return_counts=True)
             for i, count in zip(alone[first].tolist(), n.tolist(), strict=True):
