@@ -11,6 +11,7 @@ from eventlake.functions.schemas import declared_schema
 from eventlake.plans.clean import clean_events, read_clean
 from eventlake.plans.erase import erase_user
 from eventlake.plans.loads import load_days_sequentially
+from eventlake.plans.lookup import load_for_look_ups, rows_read, user_events
 from eventlake.plans.migrate import unify_types
 from eventlake.plans.named import create_named_table, load_into
 from eventlake.plans.nightly import changed_days, load_changed_days
@@ -125,3 +126,16 @@ def test_named_table_shows_each_load_at_once(spark, tmp_path):
             load_into(spark, root, "events_for_test", [D1, D3])
     finally:
         spark.sql("DROP TABLE events_for_test")
+
+
+def test_look_up_skips_rows_of_other_users(spark, tmp_path):
+    root, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    # User 77 is in one small file, and between the others' ids in a large one without being there.
+    write_day(root, D1, [event(i, user_id=2 * (i % 500)) for i in range(3000)])
+    write_day(root, D2, [event(1, user_id="77"), event(2, user_id=77, value=2), "x 77", "x 770", event(3, user_id=5)])
+    write_day(root, D3, [event(i, user_id=1000 + i, event_type="click") for i in range(2000)])
+    load_for_look_ups(spark, root, target, [D1, D2, D3])
+    found = user_events(spark, target, 77)
+    assert contents(found, "date", "event_id", "_corrupt_record") == Counter([(D2, 1, None), (D2, 2, None), (D2, None, "x 77")])
+    assert rows_read(found) <= 10
+    assert user_events(spark, target, 78).count() == 6
