@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.functions.dates import happened_on
 from eventlake.functions.schemas import CORRUPT_COLUMN
 from eventlake.operators.sink import partition_value
 from eventlake.sources.landing import decoded_path
@@ -285,3 +286,18 @@ def declared_misfits(df: DataFrame, schema: T.StructType) -> DataFrame:
         "date", F.explode(F.filter("fields", lambda x: x.isNotNull())).alias("field_name"))
     broken = rows.filter(F.col("kind") == "malformed").select("date", F.lit(None).cast("string").alias("field_name"))
     return misfits.unionByName(broken).groupBy("date", "field_name").agg(F.count("*").alias("n_rows"))
+
+
+def weekly_retention(df: DataFrame) -> DataFrame:
+    """Of the users first active in a week, how many were active in each later week.
+
+    An event counts for the day that its ``ts`` begins with, or its folder's.  Weeks begin on Monday.  Returns
+    ``cohort_week, active_week, n_users, cohort_size``; rows without a user are left out.
+    """
+    user, ts = field_or_null(df, "user_id", "string"), field_or_null(df, "ts", "string")
+    active = df.select(user, ts, "date").filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.date_trunc("week", happened_on(F.col("ts"), F.col("date"))).cast("date").alias("active_week")).distinct()
+    # A user has one row a week by now, so no window is large.
+    cohorts = active.withColumn("cohort_week", F.min("active_week").over(Window.partitionBy("user_id")))
+    counts = cohorts.groupBy("cohort_week", "active_week").agg(F.count("*").alias("n_users"))
+    return counts.withColumn("cohort_size", F.max("n_users").over(Window.partitionBy("cohort_week")))

@@ -11,10 +11,11 @@ Only one delivery of each event and task is shuffled, as text; types are given a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.functions.dates import happened_on
 from eventlake.operators.sink import partition_value
 from eventlake.sources.landing import (
     PAYLOAD_DATE, decoded_path, folder_date, infer_schema, landed_days, line_kind, relative_path,
@@ -53,12 +54,6 @@ def last_deliveries(delivered: DataFrame) -> DataFrame:
     return delivered.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(last).select("event_id", "last.*")
 
 
-def happened_on(ts: Column, folder: Column) -> Column:
-    """The day that a timestamp text begins with, or the folder's where it begins with no valid date."""
-    day = F.substring(ts, 1, 10)
-    return F.coalesce(F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(day, "yyyy-MM-dd")), folder)
-
-
 def clean_events(spark: SparkSession, source: str, files: DataFrame, target: str, rejects: str,
                  schema: T.StructType | None = None) -> None:
     """Write each event of the landing area once under ``target/event_day=/event_type=``, all else to ``rejects``.

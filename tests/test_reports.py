@@ -91,3 +91,12 @@ def test_event_lags(spark):
 def test_preview(spark):
     got = sorted((r["date"], r["pos"], r["event_id"]) for r in R.preview(df(spark), ["event_id", "ts"], 1).collect())
     assert got == [(date(2024, 1, 1), 1, 1), (date(2024, 1, 2), 1, 1), (date(2024, 1, 3), 1, 4)]
+
+
+def test_weekly_retention(spark):
+    # Monday 1 January; rows made up for the test.
+    rows = [("1", "2024-01-01 x", 1), ("1", "2024-01-07", 9), ("1", "2024-01-08", 8), ("2", None, 3), ("2", "bad", 16), ("3", "2024-01-09", 1), (None, None, 1)]
+    table = spark.createDataFrame([(user, ts, date(2024, 1, day)) for user, ts, day in rows], "user_id string, ts string, date date")
+    weeks = [date(2024, 1, 1), date(2024, 1, 8), date(2024, 1, 15)]
+    assert {tuple(r) for r in R.weekly_retention(table).collect()} == {
+        (weeks[0], weeks[0], 2, 2), (weeks[0], weeks[1], 1, 2), (weeks[0], weeks[2], 1, 2), (weeks[1], weeks[1], 1, 1)}
