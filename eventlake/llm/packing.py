@@ -137,7 +137,7 @@ def group_packer(capacity: int, turn: int, last: bool) -> Callable[[pa.Table], p
     def packed(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset, given_up = pack_group(table["length"].to_numpy(), capacity, last)
-        number = (turn << 56) + (table["group"][0].as_py() << 24) + sequence
+        number = (turn << 52) + (table["group"][0].as_py() << 24) + sequence
         for name, values in (("sequence_id", number), ("offset", offset), ("given_up", given_up)):
             table = table.append_column(name, pa.array(values))
         return table.drop_columns("group")
@@ -148,31 +148,30 @@ def group_packer(capacity: int, turn: int, last: bool) -> Callable[[pa.Table], p
 def pack(pieces: DataFrame, capacity: int, group_pieces: int = 50_000) -> DataFrame:
     """Give each row of ``pieces`` (doc_id, piece, length and others) a sequence_id and an offset.
 
-    A group has about ``group_pieces`` pieces. The groups of the next round hold what about as
-    many pieces were left over from the last one, so that rounds get smaller quickly; one
-    group is left in the end, or groups that can't save anything by an exchange.
+    A group has about ``group_pieces`` pieces. What the groups give up is dealt to new groups and
+    packed again. That goes on until one group holds all that is left, or until a round saves no
+    sequence; what it had exchanged then keeps its former place.
     """
     columns = pieces.columns
-    placed = None
-    turn, left = 0, pieces.count()
+    placed = exchanged = None
+    turn, left, given = 0, pieces.count(), 0
     while True:
         groups = -(-left // group_pieces) or 1
-        last = groups == 1
-
         dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)))
         schema = pieces.schema.simpleString()[7:-1] + ",sequence_id:bigint,offset:bigint,given_up:boolean"
-        done = settle(dealt.groupBy("group").applyInArrow(group_packer(capacity, turn, last), schema), "packed")
+        done = settle(dealt.groupBy("group").applyInArrow(group_packer(capacity, turn, groups == 1), schema), "packed")
+        # Each sequence has one piece at offset 0.
+        sequences, left, next_given = done.agg(
+            F.count_if(F.col("offset") == 0), F.count_if("given_up"), F.count_if(F.col("given_up") & (F.col("offset") == 0))
+        ).first()
+        if exchanged is not None and sequences >= given:
+            return placed.unionByName(exchanged)
         final = done.where("not given_up").drop("given_up")
         placed = final if placed is None else placed.unionByName(final)
-        if last:
-            return placed
-        pieces = done.where("given_up").select(columns)
-        before, left = left, pieces.count()
         if not left:
             return placed
-        if left > before // 2:
-            # What is left packs no better in other company, so all of it keeps its place.
-            return placed.unionByName(done.where("given_up").drop("given_up"))
+        exchanged, given = done.where("given_up").drop("given_up"), next_given
+        pieces = exchanged.select(columns)
         turn += 1
 
 
