@@ -1,13 +1,13 @@
 """Conversations from messages that quote each other, without the quotes.
 
 A line that begins with ``>`` is quoted, once for each such sign. Every quoted line is hashed and
-looked up among the lines that other messages of the same exchange have written themselves. A message
-replies to the one whose lines it quotes at the first level.
+looked up among the lines that earlier messages of the same exchange have written themselves. A message
+replies to the one whose lines it quotes at the first level, or at the next one where that message is missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.shared import settle, text_of
@@ -32,20 +32,38 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s*\n|\s+$", "")
 
 
-def replies(messages: DataFrame) -> DataFrame:
+def latest_originals(lines: DataFrame, block_turns: int) -> DataFrame:
+    """For each quoted line, the latest earlier message of its conversation that has it as its own.
+
+    ``lines`` has a row for each conv_id, turn, level and hash. Turns are cut into blocks, and
+    what came before a block is looked up among the blocks' last turns. So a line that is repeated all through
+    a very long conversation is spread over many tasks.
+    """
+    line, own = ["conv_id", "hash"], F.when(F.col("level") == 0, F.col("turn"))
+    rows = lines.where("turn is not null").withColumn("block", F.floor(F.col("turn") / block_turns))
+    blocks = rows.groupBy(*line, "block").agg(F.max(own).alias("last_turn"))
+    earlier_blocks = Window.partitionBy(*line).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*line, "block", F.max("last_turn").over(earlier_blocks).alias("before"))
+    earlier_turns = Window.partitionBy(*line, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("within", F.max(own).over(earlier_turns)).where("level > 0").join(blocks, [*line, "block"])
+    return found.withColumn("original", F.coalesce("within", "before")).where("original is not null")
+
+
+def replies(messages: DataFrame, block_turns: int = 10_000) -> DataFrame:
     """Which message each message of ``messages`` (conv_id, turn, text) replies to: conv_id, turn, reply_to.
 
-    The line's original is the first message of the same conversation that has it as its own. Of
-    the messages quoted at the first level, the one with the most lines counts, then the latest.
-    Only earlier messages can be replied to. Messages that quote nothing known give no row.
+    A line's original is the latest earlier message of the same conversation that has it as its own. Of
+    the messages quoted at the first level, the one with the most lines counts, then the latest. If none of
+    them is known, those of the next level count, and so on. Messages that quote nothing known give no row.
     """
     lines = messages.select("conv_id", "turn", F.explode(F.split(text_of(messages), "\n")).alias("line"))
     lines = lines.where(F.regexp_replace("line", QUOTE_SIGNS, "").rlike(r"\S"))
-    lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), line_hash(F.col("line")).alias("hash"))
-    originals = settle(lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("original")), "own-lines")
-    quoted = lines.where("level = 1").join(originals, ["conv_id", "hash"]).where("original < turn")
-    counted = quoted.groupBy("conv_id", "turn", "original").agg(F.count("*").alias("lines"))
-    return counted.groupBy("conv_id", "turn").agg(F.max_by("original", F.struct("lines", "original")).alias("reply_to"))
+    lines = lines.groupBy("conv_id", "turn", quote_level(F.col("line")).alias("level"), line_hash(F.col("line")).alias("hash")).agg(
+        F.count("*").alias("times"))
+    quoted = latest_originals(settle(lines, "message-lines"), block_turns)
+    counted = quoted.groupBy("conv_id", "turn", "level", "original").agg(F.sum("times").alias("lines"))
+    nearest = F.max_by("original", F.struct(-F.col("level"), "lines", "original"))
+    return counted.groupBy("conv_id", "turn").agg(nearest.alias("reply_to"))
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:

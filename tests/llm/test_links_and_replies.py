@@ -7,7 +7,7 @@ import pytest
 
 from eventlake.llm.components import components
 from eventlake.llm.embedding_dedup import CapFilters, embedding_groups, unit_rows
-from eventlake.llm.quotations import reply_ordered
+from eventlake.llm.quotations import replies, reply_ordered
 
 
 def test_components(spark):
@@ -98,3 +98,36 @@ def test_long_threads(spark):
     table = spark.createDataFrame([(c, t, "user", text) for c, t, text in rows], "conv_id long, turn long, role string, text string")
     got = {(r["conv_id"], r["turn"]): (r["thread"], r["depth"]) for r in reply_ordered(table).collect()}
     assert got == {(1, i): (0, i) for i in range(40)} | {(2, i): (0, min(i, 1)) for i in range(30)}
+
+
+def test_replies_go_to_the_latest_message_that_has_the_line(spark):
+    # Chat turns made up for the test.
+    rows = [(0, "Thanks"), (1, "Sure"), (2, "Thanks"), (3, "> Thanks\nWelcome"), (4, "> > Thanks\n> lost message\nMe too"), (5, "> Later\nNo"), (6, "Later")]
+    table = spark.createDataFrame([(1, turn, text) for turn, text in rows], "conv_id long, turn long, text string")
+    assert {r["turn"]: r["reply_to"] for r in replies(table).collect()} == {3: 2, 4: 2}
+
+
+def test_replies_against_a_plain_version(spark):
+    # Chat turns made up for the test, with few different lines so that many messages share them.
+    pick = random.Random(5)
+    rows = []
+    for conv in range(12):
+        for turn in range(40):
+            lines = ["> " * pick.choice([0, 0, 1, 1, 2, 3]) + f"line {pick.randrange(25)}" for _ in range(pick.randrange(5))]
+            rows.append((conv, None if pick.random() < 0.03 else turn, "\n".join(lines) if lines else None))
+    rows += rows[:30]
+    expected = {}
+    own = {(conv, turn, line) for conv, turn, text in rows if turn is not None for line in (text or "").split("\n") if line and line[0] != ">"}
+    for conv, turn in {row[:2] for row in rows if row[1] is not None}:
+        votes = {}
+        for line in [line for c, t, text in rows if (c, t) == (conv, turn) for line in (text or "").split("\n")]:
+            level, plain = line.count(">"), line.replace("> ", "")
+            earlier = [t for t in range(turn) if (conv, t, plain) in own]
+            if level and earlier:
+                votes[level, earlier[-1]] = votes.get((level, earlier[-1]), 0) + 1
+        if votes:
+            expected[conv, turn] = max((-level, count, original) for (level, original), count in votes.items())[2]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, text string")
+    for block_turns in (7, 10_000):
+        assert {(r["conv_id"], r["turn"]): r["reply_to"] for r in replies(table, block_turns).collect()} == expected
+    assert reply_ordered(table.withColumn("role", table["text"]).where("false")).count() == 0
