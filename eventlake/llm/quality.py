@@ -113,13 +113,14 @@ def kth_largest(scores: DataFrame, column: str, k: int, bins: int = 4096) -> int
     return low
 
 
-def quality_sample(documents: DataFrame, labels: DataFrame, bucket_bits: int = 14, labelled: int = 50_000, margin: float = 5.0, temperature: float = 0.01, seed: int = 7) -> DataFrame:
+def quality_sample(documents: DataFrame, labels: DataFrame, bucket_bits: int = 14, labelled: int = 50_000, margin: float = 5.0, temperature: float = 1.0, seed: int = 7) -> DataFrame:
     """Draw the good documents from ``documents`` (doc_id, text), given ``labels`` (doc_id, quality, toxic).
 
     Returns for each row doc_id, log_importance, sampling_key and kept. The model of good text is
     fitted on about ``labelled`` good documents at most, all else on all rows. k counts the
-    documents that have a token and are at most e^``margin`` times less likely as good text than as any text. ``temperature`` scales the noise: 1 draws in proportion to importance, and the nearer to 0, the surer the most important
-    documents are drawn, so that short good ones aren't lost to chance. Rows whose sampling
+    documents that have a token and are at most e^``margin`` times less likely as good text than as any text.
+    ``temperature`` scales the noise: 1 draws in proportion to importance, and the nearer to 0, the
+    surer the most important documents are drawn. Rows whose sampling
     key ties with the last one drawn are all kept. A text that is null or has no tokens has a null
     log importance and isn't kept. Without good labels nothing tells good from bad, and
     all documents with a token are kept. Other columns are ignored; no rows give no rows.

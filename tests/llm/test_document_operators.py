@@ -15,7 +15,7 @@ from eventlake.llm.byte_pairs import decode_documents, encode_documents
 from eventlake.llm.exact_dedup import exact_duplicates
 from eventlake.llm.licenses import licence_statements
 from eventlake.llm.line_dedup import repeated_lines
-from eventlake.llm.packing import best_fit, fewest_sequences, packed_sequences
+from eventlake.llm.packing import best_fit, fewest_sequences, pack, packed_sequences
 from eventlake.llm.personal_data import mask_personal_data, passes_luhn, personal_data
 from eventlake.llm.quality import quality_sample
 from eventlake.llm.queries import tokenizer_file
@@ -127,6 +127,20 @@ def test_packing(spark, texts):
         assert end <= 128
 
 
+def test_groups_exchange_pieces_until_they_pack_as_well_as_one(spark):
+    # Many pieces of a little over a third of a sequence: small groups leave much room on their own.
+    lengths = np.random.default_rng(5).choice([700, 760, 900, 330, 1400, 2048], 6000, p=[0.3, 0.2, 0.2, 0.1, 0.1, 0.1])
+    pieces = spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = pack(pieces, 2048, group_pieces=300).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in rows) == list(enumerate(lengths))
+    sequences = {}
+    for row in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert row["offset"] == sequences.get(row["sequence_id"], 0)
+        sequences[row["sequence_id"]] = row["offset"] + row["length"]
+    assert max(sequences.values()) <= 2048
+    assert len(sequences) <= best_fit(lengths, 2048)[0].max() + 1 + 3
+
+
 def test_bounds_never_exceed_a_packing():
     pick = np.random.default_rng(7)
     for _ in range(300):
@@ -255,3 +269,18 @@ def test_stages_keep_columns(spark, texts, tmp_path):
     kept = corpus_pipeline.drop_copies(spark, docs, str(tmp_path))
     assert max(Counter(re.sub(r"\s+", " ", r["text"] or "") for r in kept.collect()).values()) == 1
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_quality_draw_is_the_top_of_importance_with_noise(spark):
+    # Half of the words of each text are good ones, so that many texts are nearly as likely to be good as not.
+    pick = random.Random(8)
+    texts = [" ".join(pick.choice(["fine", "prose", "reads", "well", "zz", "qq", "xx", "vv"]) for _ in range(6)) for _ in range(300)]
+    labels = spark.createDataFrame([(i, int("zz" not in texts[i]), 0) for i in range(150)], "doc_id long, quality int, toxic int")
+    documents = table(spark, texts)
+    rows = quality_sample(documents, labels, margin=0.0, seed=3).collect()
+    uniform = documents.selectExpr("doc_id", f"(pmod(xxhash64(doc_id, 3), {1 << 52}) + 0.5) / {float(1 << 52)} as u")
+    noise = {r["doc_id"]: -np.log(-np.log(r["u"])) for r in uniform.collect()}
+    drawn = sorted(rows, key=lambda r: -(r["log_importance"] + noise[r["doc_id"]]))[: sum(r["log_importance"] > 0 for r in rows)]
+    kept = {r["doc_id"] for r in rows if r["kept"]}
+    assert kept == {r["doc_id"] for r in drawn}
+    assert kept != {r["doc_id"] for r in rows if r["log_importance"] > 0}
