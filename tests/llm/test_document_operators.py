@@ -272,14 +272,14 @@ def test_stages_keep_columns(spark, texts, tmp_path):
 
 
 def test_quality_draw_is_the_top_of_importance_with_noise(spark):
-    # Half of the words of each text are good ones, so that many texts are nearly as likely to be good as not.
+    # Labels have nothing to do with the words, so all texts are nearly as likely to be good as not.
     pick = random.Random(8)
     texts = [" ".join(pick.choice(["fine", "prose", "reads", "well", "zz", "qq", "xx", "vv"]) for _ in range(6)) for _ in range(300)]
-    labels = spark.createDataFrame([(i, int("zz" not in texts[i]), 0) for i in range(150)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(150)], "doc_id long, quality int, toxic int")
     documents = table(spark, texts)
     rows = quality_sample(documents, labels, margin=0.0, seed=3).collect()
-    uniform = documents.selectExpr("doc_id", f"(pmod(xxhash64(doc_id, 3), {1 << 52}) + 0.5) / {float(1 << 52)} as u")
-    noise = {r["doc_id"]: -np.log(-np.log(r["u"])) for r in uniform.collect()}
+    hashes = documents.selectExpr("doc_id", f"pmod(xxhash64(doc_id, 3), {1 << 52}) as h").collect()
+    noise = {r["doc_id"]: -np.log(-np.log((r["h"] + 0.5) / (1 << 52))) for r in hashes}
     drawn = sorted(rows, key=lambda r: -(r["log_importance"] + noise[r["doc_id"]]))[: sum(r["log_importance"] > 0 for r in rows)]
     kept = {r["doc_id"] for r in rows if r["kept"]}
     assert kept == {r["doc_id"] for r in drawn}
