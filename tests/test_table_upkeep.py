@@ -13,8 +13,9 @@ from eventlake.plans.erase import erase_user
 from eventlake.plans.loads import load_days_sequentially
 from eventlake.plans.lookup import load_for_look_ups, rows_read, user_events
 from eventlake.plans.migrate import unify_types
-from eventlake.plans.named import create_named_table, load_into
+from eventlake.plans.named import create_named_table, load_into, undo_run
 from eventlake.plans.nightly import changed_days, load_changed_days
+from eventlake.plans.type_tables import type_folder, write_type_tables
 from eventlake.sources.landing import MissingDaysError
 from eventlake.sources.loaded import leaf_files, read_loaded
 
@@ -139,3 +140,47 @@ def test_look_up_skips_rows_of_other_users(spark, tmp_path):
     assert contents(found, "date", "event_id", "_corrupt_record") == Counter([(D2, 1, None), (D2, 2, None), (D2, None, "x 77")])
     assert rows_read(found) <= 10
     assert user_events(spark, target, 78).count() == 6
+
+
+def test_undoing_a_run_leaves_what_others_wrote(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    write_day(root, D1, [event(1), event(1), event(2, event_type="it's \\ a/b"), "no json", event(3, event_type=404)])
+    write_day(root, D2, [event(4, event_type=" View")])
+    fields = [("event_id", "bigint"), ("event_type", "string")]
+    create_named_table(spark, "runs_for_test", str(tmp_path / "runs"), declared_schema(fields), runs=True)
+    try:
+        load_into(spark, root, "runs_for_test", [D1], run_id="first's")
+        before = contents(spark.table("runs_for_test"), "date", "event_type", "event_id", "_corrupt_record")
+        load_into(spark, root, "runs_for_test", [D1, D2], run_id="second")
+        for wrong in ("second", None):
+            with pytest.raises(ValueError, match="run"):
+                load_into(spark, root, "runs_for_test", [D1], run_id=wrong)
+        report = contents(undo_run(spark, "runs_for_test", "second"), "date", "event_type", "n_removed", "n_left")
+        assert report == Counter([(D1, "view", 2, 2), (D1, "it's \\ a/b", 1, 1), (D1, None, 1, 1), (D1, "404", 1, 1), (D2, " View", 1, 0)])
+        assert contents(spark.table("runs_for_test"), "date", "event_type", "event_id", "_corrupt_record") == before
+        again = undo_run(spark, "runs_for_test", "second")
+        assert again.count() == 4 and again.filter("n_removed > 0").isEmpty()
+        with pytest.raises(ValueError, match="already had"):
+            load_into(spark, root, "runs_for_test", [D2], run_id="second")
+        load_into(spark, root, "runs_for_test", [D2], run_id="third")
+        assert spark.table("runs_for_test").groupBy("run_id").count().count() == 2
+    finally:
+        spark.sql("DROP TABLE runs_for_test")
+
+
+def test_type_tables_have_their_own_columns_only(spark, tmp_path):
+    root, target = str(tmp_path / "landing"), str(tmp_path / "types")
+    write_day(root, D1, ['{"event_type":"View ","user_id":"7","geo":{"lat":1,"alt":2.5}}', '{"event_type":"view","date":"d","tags":[]}', "", "no json"])
+    write_day(root, D2, ['[{"event_type":"a/b","value":"x","note":""},{"event_type":" "}]', '{"event_type":404,"value":1e2,"geo":{}}', "[]"])
+    fields = [("event_type", "string"), ("user_id", "bigint"), ("value", "double"), ("geo", "struct<lat: double>"), ("tags", "array<string>")]
+    for _ in range(2):
+        report = write_type_tables(spark, root, target, declared_schema(fields))
+    assert contents(report, *report.columns) == Counter([
+        ("view", "user_id", "bigint", 1, 2), ("view", "geo.lat", "double", 1, 2), ("view", "geo.alt", "string", 1, 2),
+        ("view", "payload_date", "string", 1, 2), ("view", "tags", "array<string>", 1, 2), ("a/b", "note", "string", 1, 1),
+        ("404", "value", "double", 1, 1), (None, "_corrupt_record", "string", 1, 2)])
+    views = spark.read.parquet(type_folder(target, "view"))
+    assert set(views.columns) == {"date", "event_type", "user_id", "geo.lat", "geo.alt", "payload_date", "tags"}
+    assert contents(views, "date", "user_id", "`geo.lat`") == Counter([(D1, 7, 1.0), (D1, None, None)])
+    assert contents(spark.read.parquet(type_folder(target, None)), "date", "_corrupt_record") == Counter([(D1, "no json"), (D2, None)])
+    assert spark.read.parquet(type_folder(target, "a/b")).count() == 1
