@@ -277,10 +277,11 @@ def test_quality_draw_is_the_top_of_importance_with_noise(spark):
     texts = [" ".join(pick.choice(["fine", "prose", "reads", "well", "zz", "qq", "xx", "vv"]) for _ in range(6)) for _ in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(150)], "doc_id long, quality int, toxic int")
     documents = table(spark, texts)
-    rows = quality_sample(documents, labels, margin=0.0, seed=3).collect()
+    margin = -float(np.median([r["log_importance"] for r in quality_sample(documents, labels).collect()]))
+    rows = quality_sample(documents, labels, margin=margin, seed=3).collect()
     hashes = documents.selectExpr("doc_id", f"pmod(xxhash64(doc_id, 3), {1 << 52}) as h").collect()
     noise = {r["doc_id"]: -np.log(-np.log((r["h"] + 0.5) / (1 << 52))) for r in hashes}
-    drawn = sorted(rows, key=lambda r: -(r["log_importance"] + noise[r["doc_id"]]))[: sum(r["log_importance"] > 0 for r in rows)]
+    drawn = sorted(rows, key=lambda r: -(r["log_importance"] + noise[r["doc_id"]]))[: sum(r["log_importance"] > -margin for r in rows)]
     kept = {r["doc_id"] for r in rows if r["kept"]}
     assert kept == {r["doc_id"] for r in drawn}
-    assert kept != {r["doc_id"] for r in rows if r["log_importance"] > 0}
+    assert kept != {r["doc_id"] for r in rows if r["log_importance"] > -margin}
