@@ -30,7 +30,8 @@ def partition_value(col: Column) -> Column:
     return F.when(text != "", text)
 
 
-def _prepare(df: DataFrame) -> DataFrame:
+def with_event_type(df: DataFrame) -> DataFrame:
+    """The rows with an ``event_type``, null if they have no such column."""
     if "event_type" not in df.columns:
         df = df.withColumn("event_type", F.lit(None).cast("string"))
     return df
@@ -41,7 +42,7 @@ def write_events(df: DataFrame, target: str, mode: str = "append", rebalance: bo
 
     Append keeps what the target holds, so loading a day twice doubles its rows.
     """
-    out = _prepare(df)
+    out = with_event_type(df)
     if rebalance:
         out = out.hint("rebalance", *PARTITION_COLUMNS)
     out.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(target)
@@ -53,7 +54,7 @@ def replace_day(df: DataFrame, target: str, day: date, rebalance: bool = True) -
     Every ``event_type`` folder of the day is replaced, including ones the new rows no
     longer have; other days are not touched.  Running it again gives the same folder.
     """
-    out = _prepare(df).filter(F.col("date") == F.lit(day)).drop("date")
+    out = with_event_type(df).filter(F.col("date") == F.lit(day)).drop("date")
     if rebalance:
         out = out.hint("rebalance", "event_type")
     # Static, whatever the session says: event types that the day no longer has must go.

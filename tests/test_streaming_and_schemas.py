@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landing_days import D1, D2, D3, write_day
+from eventlake.operators.sink import write_events
 from eventlake.plans.compact import compact_days
 from eventlake.plans.loads import load_day, reload_days
 from eventlake.plans.schema_reports import declared_differences, drift_report, producer_drift, schemas_by_day
@@ -109,12 +110,31 @@ def test_batch_jobs_and_the_stream_share_a_table(spark, tmp_path):
     assert whole == by_day == [(D1, 1), (D1, 1), (D1, 2), (D1, 2), (D2, 3), (D2, 4)]
 
 
-def test_a_repeated_batch_adds_nothing(spark, tmp_path):
+def test_a_repeated_batch_adds_what_is_missing(spark, tmp_path):
     target = str(tmp_path / "t")
-    batch = spark.createDataFrame([(D1, "view", 1), (D1, "a b/c", 2)], "date date, event_type string, event_id long")
+    rows = [(D1, "view", 1, "a"), (D1, "view", 1, "a"), (D1, "a b/c", 2, "a"), (D1, "", 3, "b"), (D2, None, 4, "b"), (D2, "view", 5, "c")]
+    batch = spark.createDataFrame(rows, "date date, event_type string, event_id long, source_file string")
+    # A write that stopped after some leaves, and a compaction before the stream goes on.
+    LS.append_batch(batch.filter("event_id in (1, 3)"), target)
+    LS.append_batch(batch.filter("event_id = 5"), target, repeated=True)
+    write_events(batch.filter("event_id = 1").drop("source_file"), target)
+    compact_days(spark, target, [D1, D2])
     for _ in range(2):
-        LS.publish_batch(batch, target, f"{target}/_batches/0")
-    assert sorted(tuple(r) for r in spark.read.parquet(target).select("event_id", "event_type").collect()) == [(1, "view"), (2, "a b/c")]
+        LS.append_batch(batch, target, repeated=True)
+    found = sorted((r["event_id"], r["event_type"]) for r in read_loaded(spark, target).collect() if r["source_file"])
+    assert found == [(1, "view"), (1, "view"), (2, "a b/c"), (3, None), (4, None), (5, "view")]
+
+
+def test_a_stream_goes_on_after_a_batch_that_was_written_but_not_recorded(spark, tmp_path):
+    live, target, checkpoint = (str(tmp_path / name) for name in ("live", "t", "c"))
+    write_day(live, D1, ['{"event_id":1,"event_type":"view"}', '{"event_id":2}'], name="a.json")
+    start = [lambda ev: LS.start_landing_load(ev, target, checkpoint)]
+    run(spark, live, start)
+    for name in ("0", ".0.crc"):
+        (tmp_path / "c" / "commits" / name).unlink(missing_ok=True)
+    write_day(live, D2, ['{"event_id":3,"event_type":"view"}'], name="b.json")
+    run(spark, live, start)
+    assert sorted(r["event_id"] for r in read_loaded(spark, target).collect()) == [1, 2, 3]
 
 
 def test_streamed_lines_give_the_rows_of_a_batch_read(spark, tmp_path):
