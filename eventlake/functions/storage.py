@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``, seen by all executors.
 
-    A session without that setting (a local one) gets a new temporary folder, which it keeps.
+    A local session without that setting gets a new temporary folder, which it keeps. On a cluster
+    executors would each write to a folder of their own, so there the setting is required.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
         folder = spark.sparkContext.getCheckpointDir()
     return folder
