@@ -2,6 +2,7 @@
 
 import glob
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +135,24 @@ def test_compaction_keeps_rows_and_cuts_files(spark, tmp_path):
     assert {tuple(r) for r in leaf_counts(spark, dst).collect()} == {(D1, "view", 4), (D1, "click", 4), (D2, "view", 1)}
 
 
+def test_single_file_loads_of_different_days_run_side_by_side(spark, tmp_path, monkeypatch):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    # Text with two values in one line, made up for this test, stays whole.
+    write_day(src, D1, ['{"id":1,"event_type":"view"}{"id":2}', '{"id":3,"event_type":"view"}'])
+    write_day(src, D2, ['{"id":4,"event_type":"view"}'])
+    append, both = L.append_to_day, Barrier(2, timeout=120)
+
+    def appended_together(*args):
+        both.wait()
+        append(*args)
+
+    monkeypatch.setattr(L, "append_to_day", appended_together)
+    L.load_files_one_by_one(spark, src, dst, [D1, D2])
+    rows = read_loaded(spark, dst, reconcile=True).select("date", "event_type", "id", "_corrupt_record").collect()
+    assert {tuple(r) for r in rows} == {
+        (D1, None, None, '{"id":1,"event_type":"view"}{"id":2}'), (D1, "view", 3, None), (D2, "view", 4, None)}
+
+
 def test_declared_misfits_name_the_field(spark, tmp_path):
     from eventlake.operators.reports import declared_misfits
 
