@@ -71,9 +71,9 @@ def write_type_tables(spark: SparkSession, source: str, target: str, schema: T.S
     lines = read_text_lines(spark, source)
     found = T.StructType([f for f in inferred_schema(lines).fields if f.name != CORRUPT_COLUMN])
     fields = all_fields(found, T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN]))
-    kind = line_kind(F.col("line"))
+    kind = F.col("kind")
     elements = F.when(kind == "array", F.from_json("line", "array<string>")).when(kind != "blank", F.array("line"))
-    objects = lines.select("date", (kind == "malformed").alias("malformed"), F.explode(elements).alias("text"))
+    objects = lines.withColumn("kind", line_kind(F.col("line"))).select("date", (kind == "malformed").alias("malformed"), F.explode(elements).alias("text"))
     events = objects.select(
         "date", F.when(F.col("malformed"), F.col("text")).alias(CORRUPT_COLUMN),
         F.when(~F.col("malformed"), F.from_json("text", as_text(fields))).alias("event"))

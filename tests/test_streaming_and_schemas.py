@@ -195,3 +195,11 @@ def test_repeated_deliveries_are_dropped_within_the_watermark(spark, tmp_path):
     rows = sorted((r["landed_at"].day, r["event_id"] or 0) for r in read_loaded(spark, target).collect())
     # Event 1 comes again after its id was forgotten.
     assert rows in ([(1, 0), (1, 1), (1, 2), (5, 0), (5, 3), (20, 4), (30, 1)], [(1, 0), (1, 1), (1, 2), (5, 0), (5, 3), (20, 4), (30, 1), (30, 4)])
+
+
+def test_each_line_is_classified_once(spark, tmp_path, capsys):
+    from eventlake.sources.landing import object_schemas, read_text_lines
+
+    write_day(str(tmp_path), D1, ['{"event_id":1}'])
+    object_schemas(read_text_lines(spark, str(tmp_path))).explain()
+    assert capsys.readouterr().out.count("lengthOfJsonArray") == 1
