@@ -199,7 +199,10 @@ def test_repeated_deliveries_are_dropped_within_the_watermark(spark, tmp_path):
 
 def test_each_line_is_classified_once(spark, tmp_path, capsys):
     from eventlake.sources.landing import object_schemas, read_text_lines
+    from eventlake.streaming.landing_stream import landing_events
 
     write_day(str(tmp_path), D1, ['{"event_id":1}'])
-    object_schemas(read_text_lines(spark, str(tmp_path))).explain()
-    assert capsys.readouterr().out.count("lengthOfJsonArray") == 1
+    streamed = landing_events(spark, str(tmp_path), SCHEMA)
+    for rows in (object_schemas(read_text_lines(spark, str(tmp_path))), streamed):
+        rows.explain()
+        assert capsys.readouterr().out.count("lengthOfJsonArray") == 1
