@@ -12,7 +12,7 @@ from eventlake.plans.loads import load_day, reload_days
 from eventlake.plans.schema_reports import declared_differences, drift_report, producer_drift, schemas_by_day
 from eventlake.sources.loaded import read_loaded
 from eventlake.streaming import landing_stream as LS
-from eventlake.streaming.commit_times import file_lags
+from eventlake.streaming.commit_times import file_lags, was_cut_off
 
 SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("event_type", T.StringType()),
                        T.StructField("user_id", T.LongType())])
@@ -125,6 +125,26 @@ def test_a_repeated_batch_adds_what_is_missing(spark, tmp_path):
     assert found == [(1, "view"), (1, "view"), (2, "a b/c"), (3, None), (4, None), (5, "view")]
 
 
+def test_a_batch_of_many_landed_files_adds_few_files_to_a_leaf(spark, tmp_path):
+    target = str(tmp_path / "t")
+    rows = [(D1, "view", number, f"file-{number % 60}") for number in range(120)]
+    LS.append_batch(spark.createDataFrame(rows, "date date, event_type string, event_id long, source_file string"), target)
+    stored = spark.read.parquet(target).select("event_id", "source_file", F.input_file_name().alias("path"))
+    assert stored.count() == 120 and stored.select("path").distinct().count() <= LS.FILES_PER_LEAF
+    assert stored.select("source_file", "path").distinct().count() == 60
+
+
+def test_only_a_batch_that_was_begun_and_not_completed_counts_as_cut_off(spark, tmp_path):
+    live, target, checkpoint = (str(tmp_path / name) for name in ("live", "t", "c"))
+    assert not was_cut_off(spark, checkpoint)
+    for number in range(2):
+        write_day(live, D1, [f'{{"event_id":{number}}}'], name=f"{number}.json")
+        run(spark, live, [lambda ev: LS.start_landing_load(ev, target, checkpoint)])
+        assert not was_cut_off(spark, checkpoint)
+    (tmp_path / "c" / "commits" / "1").unlink()
+    assert was_cut_off(spark, checkpoint)
+
+
 def test_a_stream_goes_on_after_a_batch_that_was_written_but_not_recorded(spark, tmp_path):
     live, target, checkpoint = (str(tmp_path / name) for name in ("live", "t", "c"))
     write_day(live, D1, ['{"event_id":1,"event_type":"view"}', '{"event_id":2}'], name="a.json")
