@@ -1,13 +1,16 @@
 """Clean tables, nightly loads, erasure and migration over small landing folders made up for the tests."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 from landing_days import D1, D2, D3, write_day
 
 from eventlake.functions.schemas import declared_schema
+from eventlake.plans import loads
 from eventlake.plans.clean import clean_events, read_clean
 from eventlake.plans.erase import erase_user
 from eventlake.plans.loads import load_days_sequentially
@@ -77,6 +80,35 @@ def test_nightly_load_follows_late_files_and_survives_a_failed_run(spark, tmp_pa
     assert contents(read_loaded(spark, target), "date", "event_id") == Counter([(D1, 1), (D1, 2), (D1, 4), (D1, None), (D2, 3)])
 
 
+def test_nightly_load_looks_only_into_new_files(spark, tmp_path):
+    root, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    stored = tmp_path / "landing" / f"date={D1}" / "stored.json.gz"
+    stored.parent.mkdir(parents=True)
+    stored.write_bytes(gzip.compress(event(1).encode()))
+    assert load_changed_days(spark, root, target, D2).count() == 1
+    # Corrupted for the test: as long as before, but nothing can unpack it.
+    stored.write_bytes(b"x" * stored.stat().st_size)
+    (stored.parent / f".{stored.name}.crc").unlink(missing_ok=True)
+    write_day(root, D1, [event(2)], "late + 1.json")
+    write_day(root, D2, [event(3)], "a.json")
+    assert changed_days(spark, root, target, D3) == [D1, D2]
+
+
+def test_days_are_replaced_side_by_side(spark, tmp_path, monkeypatch):
+    root, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    for number, day in enumerate([D1, D2, D3]):
+        write_day(root, day, [event(number)])
+    together, replace = Barrier(3, timeout=60), loads.replace_day
+
+    def replaced(*args):
+        together.wait()
+        replace(*args)
+
+    monkeypatch.setattr(loads, "replace_day", replaced)
+    loads.reload_days(spark, root, target, [D1, D2, D3])
+    assert contents(read_loaded(spark, target), "date", "event_id") == Counter([(D1, 0), (D2, 1), (D3, 2)])
+
+
 def test_erasing_a_user_rewrites_only_their_folders(spark, tmp_path):
     root, target = str(tmp_path / "landing"), str(tmp_path / "target")
     write_day(root, D1, [event(1, user_id=77), event(2, user_id=8), event(2, user_id=8), event(3, user_id=77, event_type="a/b"), 'x 77, 1', "x 177"])
