@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from eventlake.llm import line_dedup
 from eventlake.llm.byte_pairs import decode_documents, encode_documents
 from eventlake.llm.exact_dedup import exact_duplicates
 from eventlake.llm.licenses import licence_statements
@@ -19,6 +20,7 @@ from eventlake.llm.packing import best_fit, fewest_sequences, pack, packed_seque
 from eventlake.llm.personal_data import mask_personal_data, passes_luhn, personal_data
 from eventlake.llm.quality import quality_sample
 from eventlake.llm.queries import tokenizer_file
+from eventlake.llm.shared import settle
 from eventlake.llm.simhash_dedup import fingerprint, simhash_groups
 
 SCHEMA = "doc_id long, text string, key string, component_id int, keep_id int, n_chars int"
@@ -216,6 +218,26 @@ def test_repeated_long_lines(spark):
     assert {(r["doc_id"], r["first_doc_id"]) for r in repeated_lines(table(spark, lines)).collect()} == expected
 
 
+def test_lines_that_only_share_segments_are_not_written_as_pairs(spark, monkeypatch):
+    pick = random.Random(3)
+    words = ["".join(pick.choice("abcdefgh") for _ in range(5)) for _ in range(40)]
+    # Each line has a word of its own in another place, five edits away. The last one is near the first.
+    lines = [" ".join([*words[:i], f"{i:02}xyz", *words[i + 1 :]]) for i in range(40)]
+    lines.append(lines[0].replace("xyz", "xy"))
+    written = {}
+
+    def settled(df, name):
+        df = settle(df, name)
+        written[name] = max(written.get(name, 0), df.count())
+        return df
+
+    monkeypatch.setattr(line_dedup, "settle", settled)
+    found = repeated_lines(table(spark, lines))
+    assert [(r["doc_id"], r["first_doc_id"], r["exact"]) for r in found.collect()] == [(40, 0, False)]
+    # Eight keys at most for each line, each with two ranges of lengths, and no pairs.
+    assert max(written.values()) <= 16 * len(lines)
+
+
 def test_licences(spark):
     notice = """# Redistribution and use in source and binary forms, with or without
 # modification, are permitted provided that the following conditions are met:
