@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from eventlake.llm import shared
 from eventlake.llm.collocations import collocations
 from eventlake.llm.language import best_labels, language_model, text_languages
 from eventlake.llm.repetition import periodic_runs, periodic_stretches
@@ -98,6 +99,26 @@ def test_collocations(spark, least, top, bits):
     assert sorted(map(tuple, got)) == sorted(plain_phrases(rows, 5, least, top))
 
 
+def test_phrases_are_written_once_however_the_text_is_dealt_out(spark, monkeypatch):
+    written = []
+
+    def settle(df, name):
+        table = shared.settle(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr("eventlake.llm.collocations.settle", settle)
+    text = ". ".join(f"new{i} york{i}" for i in range(100))
+    assert collocations(table(spark, [(text, "en")] * 40).repartition(20), least=3).count() == 100
+    # 100 phrases, their 200 words and the number of all words.
+    assert max(written) == 301
+
+
+def test_words_spelled_like_languages(spark):
+    rows = [("de en es. es de de", "en"), ("en de es. en es es", "de"), ("es en de. de en en", "es")] * 3
+    assert sorted(map(tuple, collocations(table(spark, rows), least=3).collect())) == sorted(plain_phrases(rows, 5, 3, 2000))
+
+
 def test_collocations_without_rows(spark):
     assert collocations(table(spark, []), bits=10).count() == 0
     assert collocations(table(spark, [("a b", "en")]), bits=10).count() == 0
